@@ -21,23 +21,31 @@ from marketlens.session import materialize, run_folder
 from marketlens.sources.tables import Tables, load_tables
 
 
-def run_change(spark: SparkSession, path: str, job: str,
-               op: Callable[..., Change], output: str,
-               columns: list[str] | None = None, out_dir: str | None = None,
-               tables: Tables | None = None) -> DataFrame:
-    """Run ``op`` over the snapshot at ``path`` and publish its outputs.
+def publish_change(spark: SparkSession, t: Tables, op: Callable[..., Change],
+                   folder: str) -> dict[str, DataFrame]:
+    """Run ``op`` on ``t`` and write ``decided``, ``rejects`` and every output under ``folder``.
 
-    Writes ``decided``, ``rejects`` and every changed table under ``out_dir``
-    (a fresh folder under the checkpoint root by default) and returns the
-    ``output`` table read back.
+    Returns the outputs (and ``rejects``) read back from storage.
     """
-    folder = out_dir or run_folder(spark, job)
-    t = tables or load_tables(spark, path)
     change = op(t, pin=lambda df, name: materialize(df, f"{folder}/decided"))
     change.rejects.write.parquet(f"{folder}/rejects")
+    written = {"rejects": spark.read.parquet(f"{folder}/rejects")}
     for name, df in change.outputs.items():
         df.write.parquet(f"{folder}/{name}")
-    result = spark.read.parquet(f"{folder}/{output}")
+        written[name] = spark.read.parquet(f"{folder}/{name}")
+    return written
+
+
+def run_change(spark: SparkSession, path: str, job: str,
+               op: Callable[..., Change], output: str,
+               columns: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Run ``op`` over the snapshot at ``path`` and publish its outputs.
+
+    Writes under ``out_dir`` (a fresh folder under the checkpoint root by
+    default) and returns the ``output`` table read back.
+    """
+    folder = out_dir or run_folder(spark, job)
+    result = publish_change(spark, load_tables(spark, path), op, folder)[output]
     return result.select(*columns) if columns else result
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (accounts, addresses, catalog, directory, messages, proximity,
-                                  quality, requests, reviews, services)
+                                  quality, ratings, requests, reviews, services)
 from marketlens.sources.tables import load_tables
 
 
@@ -195,3 +195,15 @@ def orphan_keys(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_request_log(spark: SparkSession, path: str) -> DataFrame:
     return requests.clean_request_log(load_tables(spark, path))
+
+
+def refresh_ratings_from_reviews(spark: SparkSession, path: str) -> DataFrame:
+    return ratings.refresh_from_reviews_job(load_tables(spark, path))
+
+
+def refresh_ratings_from_services(spark: SparkSession, path: str) -> DataFrame:
+    return ratings.refresh_from_services_job(load_tables(spark, path))
+
+
+def merge_running_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return ratings.merge_running_ratings_job(load_tables(spark, path))

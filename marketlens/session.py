@@ -58,3 +58,22 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Spark's commit protocol writes ``_SUCCESS`` last, so a folder with that
+    marker holds a complete result (for instance from a micro-batch that is
+    being replayed after a restart) and is left as it is; nothing is deleted.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)

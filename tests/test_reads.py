@@ -3,7 +3,7 @@
 import pytest
 
 from marketlens.operators import (accounts, addresses, catalog, messages, proximity, quality,
-                                  requests, reviews, services)
+                                  ratings, requests, reviews, services)
 from marketlens.plans import reads
 from tests.oracle import check_against_sql
 
@@ -45,6 +45,9 @@ CASES = [
     (reads.nearby_professionals, proximity.NEARBY_PROFESSIONALS_SQL),
     (reads.nearby_professionals_by_trade, proximity.NEARBY_PROFESSIONALS_BY_TRADE_SQL),
     (reads.nearby_professional_counts, proximity.NEARBY_PROFESSIONAL_COUNTS_SQL),
+    (reads.refresh_ratings_from_reviews, ratings.REFRESH_RATINGS_FROM_REVIEWS_SQL),
+    (reads.refresh_ratings_from_services, ratings.REFRESH_RATINGS_FROM_SERVICES_SQL),
+    (reads.merge_running_ratings, ratings.MERGE_RUNNING_RATINGS_SQL),
 ]
 
 
