@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (account_changes, address_changes, booking_changes,
-                                  professional_changes)
+                                  professional_changes, requests)
 from marketlens.operators.changes import Change
 from marketlens.session import materialize, run_folder
 from marketlens.sources.tables import Tables, load_tables
@@ -138,3 +138,17 @@ def create_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def respond_to_reviews(spark: SparkSession, path: str) -> DataFrame:
     return run_change(spark, path, "respond_to_reviews", booking_changes.respond_to_reviews, "reviews")
+
+
+def drop_blocked(spark: SparkSession, path: str) -> DataFrame:
+    """Split the de-duplicated request log into kept requests and those of blocked callers.
+
+    Writes ``kept`` and ``dropped`` (with reason ``blocked``) and returns the kept requests.
+    """
+    folder = run_folder(spark, "drop_blocked")
+    t = load_tables(spark, path)
+    log = requests.distinct_requests(t.requests)
+    requests.blocked_requests(log, t.users).select("seq", "kind", "actor_id", "reason").write.parquet(
+        f"{folder}/dropped")
+    requests.drop_blocked(log, t.users).write.parquet(f"{folder}/kept")
+    return spark.read.parquet(f"{folder}/kept").select("seq", "actor_id", "kind")
