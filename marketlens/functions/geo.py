@@ -30,6 +30,19 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cos_angle)))
 
 
+def trig_columns(lat: Column, lon: Column, prefix: str) -> dict[str, Column]:
+    """Per-point terms of the distance formula, computed once per row instead of per pair."""
+    phi = F.radians(lat)
+    return {f"{prefix}_sin": F.sin(phi), f"{prefix}_cos": F.cos(phi), f"{prefix}_lam": F.radians(lon)}
+
+
+def distance_from_terms(a: str, b: str) -> Column:
+    """Distance in km from two points' precomputed ``trig_columns`` (same clamp as ``distance_km``)."""
+    cos_angle = (F.col(f"{a}_cos") * F.col(f"{b}_cos") * F.cos(F.col(f"{b}_lam") - F.col(f"{a}_lam"))
+                 + F.col(f"{a}_sin") * F.col(f"{b}_sin"))
+    return F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cos_angle)))
+
+
 def cube_cell(lat: Column, lon: Column, side_km: Column | float) -> Column:
     """Integer cube (x, y, z) holding the point on the 6371 km sphere."""
     side = side_km if isinstance(side_km, Column) else F.lit(float(side_km))

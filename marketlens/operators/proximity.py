@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.geo import cube_cell, distance_km, neighbour_cells
+from marketlens.functions.geo import cube_cell, distance_from_terms, neighbour_cells, trig_columns
 from marketlens.operators.directory import professionals_with_trade
 from marketlens.sources.tables import Tables
 
@@ -52,19 +52,28 @@ def origins(t: Tables) -> DataFrame:
 
 
 def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """All (origin, target) pairs within ``radius_km``, with the distance."""
+    """All (origin, target) pairs within ``radius_km``, with the distance.
+
+    The trigonometric terms of each point are computed once per row before the
+    join, so each candidate pair costs one cosine and one arc cosine. The
+    copied target side is spread over the shuffle partitions so the candidate
+    check runs in parallel even when a source table arrives as one file.
+    """
     side = max(radius_km, 1e-6)
-    o = origin_rows.withColumn("_c", cube_cell(F.col("o_lat"), F.col("o_lon"), side)).select(
-        "*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"), F.col("_c.cz").alias("cz")
-    ).drop("_c")
-    tg = (targets.withColumn("_n", F.explode(neighbour_cells(cube_cell(F.col("lat"), F.col("lon"), side))))
+    parts = int(origin_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    o = (origin_rows.withColumns(trig_columns(F.col("o_lat"), F.col("o_lon"), "_o"))
+         .withColumn("_c", cube_cell(F.col("o_lat"), F.col("o_lon"), side))
+         .select("*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"), F.col("_c.cz").alias("cz"))
+         .drop("_c"))
+    tg = (targets.withColumns(trig_columns(F.col("lat"), F.col("lon"), "_t"))
+          .withColumn("_n", F.explode(neighbour_cells(cube_cell(F.col("lat"), F.col("lon"), side))))
           .select("*", F.col("_n.cx").alias("cx"), F.col("_n.cy").alias("cy"),
-                  F.col("_n.cz").alias("cz")).drop("_n"))
+                  F.col("_n.cz").alias("cz")).drop("_n")
+          .repartition(parts, "cx", "cy", "cz"))
     joined = o.join(tg, ["cx", "cy", "cz"])
-    dist = distance_km(F.col("o_lat"), F.col("o_lon"), F.col("lat"), F.col("lon"))
-    return (joined.withColumn("distance_km", dist)
+    return (joined.withColumn("distance_km", distance_from_terms("_o", "_t"))
             .where(F.col("distance_km") <= F.lit(radius_km))
-            .drop("cx", "cy", "cz"))
+            .drop("cx", "cy", "cz", "_o_sin", "_o_cos", "_o_lam", "_t_sin", "_t_cos", "_t_lam"))
 
 
 def _rank_key() -> Column:
