@@ -150,3 +150,31 @@ def test_accepted_plus_rejected_is_input(spark, snap):
     total = change.decided.count()
     assert change.accepted.count() + change.rejects.count() == total
     assert total == t.requests.where("kind = 'status_change'").select("seq").distinct().count()
+
+
+SPLITTABLE = [
+    (account_changes.set_blocked, "users", USER_COLS),
+    (account_changes.change_emails, "users", USER_COLS),
+    (account_changes.patch_profiles, "users", USER_COLS),
+    (address_changes.add_addresses, "addresses", ADDR_COLS[1:]),
+    (address_changes.update_addresses, "addresses", ADDR_COLS),
+    (address_changes.set_primary_addresses, "addresses", ADDR_COLS),
+    (address_changes.delete_addresses, "addresses", ADDR_COLS),
+    (address_changes.upsert_live_locations, "live_locations", ["user_id", "lat", "lon", "accuracy"]),
+    (address_changes.remove_favorites, "favorites", ["id", "user_id", "professional_id", "added_at"]),
+    (booking_changes.apply_status_changes, "services", SERVICE_COLS),
+    (booking_changes.rate_services, "services", SERVICE_COLS),
+    (booking_changes.close_and_rate_services, "services", SERVICE_COLS),
+    (booking_changes.respond_to_reviews, "reviews", REVIEW_COLS),
+]
+
+
+@pytest.mark.parametrize("op,table,cols", SPLITTABLE, ids=[s[0].__name__ for s in SPLITTABLE])
+def test_splitting_a_batch_changes_nothing_but_ids(spark, sf001, op, table, cols):
+    t = load_tables(spark, sf001)
+    whole = op(t).outputs[table]
+    mid = t.requests.approxQuantile("seq", [0.5], 0.0)[0]
+    first = op(t.replace(requests=t.requests.where(f"seq <= {mid}"))).outputs[table]
+    first = spark.createDataFrame(first.collect(), first.schema)
+    second = op(t.replace(**{table: first}, requests=t.requests.where(f"seq > {mid}"))).outputs[table]
+    assert_same_rows(spark_rows(second, cols), spark_rows(whole, cols))
