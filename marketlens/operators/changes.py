@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.ranking import running_within
 from marketlens.operators.requests import blocked_user_ids, requests_of
 from marketlens.sources.tables import Tables
 
@@ -60,13 +61,50 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def guarded_requests(t: Tables, kind: str, requests: DataFrame | None = None) -> DataFrame:
-    """De-duplicated requests of ``kind`` with a ``_blocked`` flag for blocked callers."""
+    """De-duplicated requests of ``kind`` with a ``_blocked`` flag for blocked callers.
+
+    By default the flag comes from the snapshot's users. When the bundle also
+    holds ``blocked_at_seq`` (``seq``, ``_blocked``: the caller's state at each
+    request's own seq, see ``blocked_as_of``), as during a whole-log replay,
+    that state is used instead.
+    """
     r = requests if requests is not None else requests_of(t, kind)
+    if "blocked_at_seq" in t.names():
+        at = t["blocked_at_seq"]
+        return (r.join(at, "seq", "left")
+                .withColumn("_blocked", F.coalesce("_blocked", F.lit(False))))
     b = blocked_user_ids(t.users).select(F.col("_blocked_id"), F.lit(True).alias("_blocked"))
     return (r.join(b, r.actor_id == b._blocked_id, "left").drop("_blocked_id")
             .withColumn("_blocked", F.coalesce("_blocked", F.lit(False))))
 
 
+def blocked_as_of(r: DataFrame, events: DataFrame, start: DataFrame) -> DataFrame:
+    """Flag each request whose caller is blocked at the request's seq.
+
+    Block orders and requests are merged per caller in seq order and the last
+    earlier order is carried forward with the skew-safe running value, so a
+    caller with a huge share of the log is still split across tasks.
+    """
+    ev = events.select(F.col("user_id").alias("actor_id"), "seq", F.col("block").alias("_order"),
+                       F.lit(True).alias("_is_order"))
+    probes = r.where(F.col("actor_id").isNotNull()).select(
+        "actor_id", "seq", F.lit(None).cast("boolean").alias("_order"), F.lit(False).alias("_is_order"))
+    merged = running_within(ev.unionByName(probes), ["actor_id"], [F.col("seq").asc()],
+                            lasts_before={"_last_order": F.col("_order")})
+    at_seq = merged.where(~F.col("_is_order")).select("seq", "_last_order")
+    base = (start.where(F.col("is_blocked")).select(F.col("id").alias("_start_id")).distinct()
+            .withColumn("_start_blocked", F.lit(True)))
+    out = (r.join(at_seq, "seq", "left")
+           .join(base, F.col("actor_id") == F.col("_start_id"), "left"))
+    blocked = F.coalesce(F.col("_last_order"), F.col("_start_blocked"), F.lit(False))
+    return out.withColumn("_blocked", blocked).drop("_last_order", "_start_id", "_start_blocked")
+
+
+def blocked_at_seq(requests: DataFrame, events: DataFrame, start: DataFrame) -> DataFrame:
+    """``seq``, ``_blocked`` for every request: its caller's block state at that seq."""
+    return blocked_as_of(requests.select("seq", "actor_id"), events, start).select("seq", "_blocked")
+
+
 def unguarded_requests(t: Tables, kind: str, requests: DataFrame | None = None) -> DataFrame:
     r = requests if requests is not None else requests_of(t, kind)
     return r.withColumn("_blocked", F.lit(False))

@@ -58,6 +58,10 @@ class Tables:
             self._frames[name] = frame
         return frame
 
+    def names(self) -> set[str]:
+        """Tables held in memory (loaded or replaced so far)."""
+        return set(self._frames)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)

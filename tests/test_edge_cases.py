@@ -236,3 +236,23 @@ def test_unknown_user_passes_block_filter(spark):
                requests=[req(1, "add_favorite", 1, professional_id=7), req(2, "add_favorite", 42, professional_id=7)])
     kept = [r.seq for r in requests.drop_blocked(t.requests, t.users).collect()]
     assert kept == [2]
+
+
+def test_replay_judges_blocking_at_each_request(spark):
+    import tempfile
+
+    from marketlens.plans.pipeline import replay
+
+    # User 1 is blocked by an admin order at seq 10; user 2 starts blocked and is unblocked at seq 3.
+    t = bundle(spark, users=[user(1), user(2, is_blocked=True)],
+               requests=[req(3, "set_blocked", 99, user_id=2, block=False),
+                         req(4, "patch_profile", 2, name="dos"),
+                         req(5, "patch_profile", 1, name="uno"),
+                         req(10, "set_blocked", 99, user_id=1, block=True),
+                         req(15, "patch_profile", 1, name="otro")])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/replay"
+    replay(spark, t, folder)
+    rejects = {r.seq: r.reason for r in spark.read.parquet(f"{folder}/rejects").collect()}
+    assert rejects == {15: "blocked"}
+    names = {r.id: r.name for r in spark.read.parquet(f"{folder}/snapshot/users").collect()}
+    assert names == {1: "uno", 2: "dos"}
