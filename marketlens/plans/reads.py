@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (accounts, addresses, catalog, directory, messages, proximity,
-                                  quality, ratings, requests, reviews, services)
+from marketlens.operators import (accounts, addresses, analytics, catalog, directory, messages,
+                                  proximity, quality, ratings, requests, reviews, services)
 from marketlens.sources.tables import load_tables
 
 
@@ -207,3 +207,15 @@ def refresh_ratings_from_services(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_running_ratings(spark: SparkSession, path: str) -> DataFrame:
     return ratings.merge_running_ratings_job(load_tables(spark, path))
+
+
+def booking_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.booking_funnel(load_tables(spark, path))
+
+
+def chat_reply_latency(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.chat_reply_latency(load_tables(spark, path))
+
+
+def review_response_times(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.review_response_times(load_tables(spark, path))
