@@ -4,9 +4,9 @@ Each table is read with its explicit schema. Exact repeats of a row count once.
 A row is bad when a column that must be present is NULL, a status or payment
 method is outside its value list, a rating is out of range, or its key is
 shared with a different row (then every version of that key is bad, since
-none can be trusted). Clean rows go to ``<out>/snapshot/<table>``, bad ones to
-``<out>/quarantine/<table>`` with the broken rules; the snapshot is published
-by writing ``<out>/snapshot/_PUBLISHED`` only after every table is written.
+none can be trusted). Each table is written once, split into clean rows (the
+snapshot) and bad rows with their broken rules (the quarantine); the snapshot
+is published by writing ``<out>/_PUBLISHED`` only after every table is written.
 """
 
 from __future__ import annotations
@@ -63,28 +63,37 @@ def check_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_snapshot(spark: SparkSession, path: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Check and publish every table; returns per-table counts read back from storage."""
+    """Check and publish every table; returns per-table counts read back from storage.
+
+    Each table is checked and written once, split by a ``status`` partition
+    column: ``<out>/tables/<table>/status=clean`` is the snapshot and
+    ``status=bad`` the quarantine (with the broken rules and the copy count).
+    """
     stats = []
     for table in TABLES:
         checked = check_table(read_table(spark, path, table, fmt), table)
-        checked.write.parquet(f"{out}/checked/{table}")
-        checked = spark.read.parquet(f"{out}/checked/{table}")
-        clean = checked.where(F.size("rules") == 0).drop("_copies", "rules")
-        clean.write.parquet(f"{out}/snapshot/{table}")
-        (checked.where(F.size("rules") > 0).withColumn("table_name", F.lit(table))
-         .write.parquet(f"{out}/quarantine/{table}"))
-        stats.append(checked.agg(
+        status = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("bad"))
+        (checked.withColumn("status", status).write.partitionBy("status")
+         .parquet(f"{out}/tables/{table}"))
+        written = spark.read.parquet(f"{out}/tables/{table}")
+        stats.append(written.agg(
             F.lit(table).alias("table_name"),
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_in"),
-            F.count(F.when(F.size("rules") == 0, F.lit(1))).alias("rows_clean"),
-            F.coalesce(F.sum(F.when(F.size("rules") > 0, F.col("_copies"))), F.lit(0)).cast("long")
+            F.count(F.when(F.col("status") == "clean", F.lit(1))).alias("rows_clean"),
+            F.coalesce(F.sum(F.when(F.col("status") == "bad", F.col("_copies"))), F.lit(0)).cast("long")
             .alias("rows_bad")))
     reduce(DataFrame.unionByName, stats).coalesce(1).write.parquet(f"{out}/stats")
-    published = spark.createDataFrame([(t,) for t in TABLES], "table_name string")
-    published.coalesce(1).write.json(f"{out}/snapshot/_PUBLISHED")
+    published = spark.createDataFrame([(t, f"{out}/tables/{t}/status=clean") for t in TABLES],
+                                      "table_name string, location string")
+    published.coalesce(1).write.json(f"{out}/_PUBLISHED")
     return spark.read.parquet(f"{out}/stats")
 
 
+def clean_table(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """One table of a published ingest, without the check columns."""
+    return spark.read.parquet(f"{out}/tables/{table}/status=clean").drop("_copies", "rules")
+
+
 def _ingest_sql() -> str:
     parts = []
     for table in TABLES:

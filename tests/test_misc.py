@@ -66,7 +66,7 @@ def test_seed_catalogs_fills_only_empty_kinds_and_is_idempotent(spark, sf001):
 def test_ingest_counts_match_sql(spark, snap):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest"
     check_against_sql(ingest.ingest_snapshot(spark, snap, out), ingest.INGEST_SNAPSHOT_SQL, snap)
-    clean = spark.read.parquet(f"{out}/snapshot/requests")
+    clean = ingest.clean_table(spark, out, "requests")
     assert clean.count() == clean.select("seq").distinct().count()
 
 
