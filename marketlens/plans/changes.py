@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.operators import (account_changes, address_changes, booking_changes,
+from marketlens.operators import (account_changes, address_changes, booking_changes, catalog,
                                   professional_changes, requests)
 from marketlens.operators.changes import Change
 from marketlens.session import materialize, run_folder
@@ -152,3 +153,27 @@ def drop_blocked(spark: SparkSession, path: str) -> DataFrame:
         f"{folder}/dropped")
     requests.drop_blocked(log, t.users).write.parquet(f"{folder}/kept")
     return spark.read.parquet(f"{folder}/kept").select("seq", "actor_id", "kind")
+
+
+def seed_catalogs(spark: SparkSession, path: str) -> DataFrame:
+    """Seed empty catalog kinds and write the seeded catalog; returns it read back."""
+    folder = run_folder(spark, "seed_catalogs")
+    catalog.seed_catalogs(load_tables(spark, path)).write.parquet(f"{folder}/catalog")
+    return spark.read.parquet(f"{folder}/catalog")
+
+
+def clean_request_log(spark: SparkSession, path: str) -> DataFrame:
+    """Write the de-duplicated request log with its validity flag, and quarantine invalid seqs.
+
+    Writes ``log`` (every distinct request, all arguments, plus ``valid``) and
+    ``quarantine`` (seq and kind of invalid requests); returns the flags read back.
+    """
+    folder = run_folder(spark, "clean_request_log")
+    t = load_tables(spark, path)
+    log = requests.distinct_requests(t.requests).withColumn(
+        "valid", F.coalesce(requests.request_validity(F.col("kind"), F.col("actor_id"), F.col),
+                            F.lit(False)))
+    log.write.parquet(f"{folder}/log")
+    written = spark.read.parquet(f"{folder}/log")
+    written.where(~F.col("valid")).select("seq", "kind").write.parquet(f"{folder}/quarantine")
+    return written.select("seq", "ts", "actor_id", "kind", "valid")

@@ -73,7 +73,7 @@ def ingest_snapshot(spark: SparkSession, path: str, out: str, fmt: str = "parque
     for table in TABLES:
         checked = check_table(read_table(spark, path, table, fmt), table)
         status = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("bad"))
-        (checked.withColumn("status", status).write.partitionBy("status")
+        (checked.withColumns({"status": status, "table_name": F.lit(table)}).write.partitionBy("status")
          .parquet(f"{out}/tables/{table}"))
         written = spark.read.parquet(f"{out}/tables/{table}")
         stats.append(written.agg(
@@ -91,7 +91,7 @@ def ingest_snapshot(spark: SparkSession, path: str, out: str, fmt: str = "parque
 
 def clean_table(spark: SparkSession, out: str, table: str) -> DataFrame:
     """One table of a published ingest, without the check columns."""
-    return spark.read.parquet(f"{out}/tables/{table}/status=clean").drop("_copies", "rules")
+    return spark.read.parquet(f"{out}/tables/{table}/status=clean").drop("_copies", "rules", "table_name")
 
 
 def _ingest_sql() -> str:
