@@ -114,18 +114,18 @@ def is_blocked() -> tuple[Column, str]:
     return (F.col("_blocked"), "blocked")
 
 
-def high_water(df: DataFrame, col: str = "id") -> int:
-    """Largest id in use (0 for an empty table): new ids are ``high_water + seq``.
+def high_water(df: DataFrame, col: str = "id") -> Column:
+    """Largest id in use (0 for an empty table), as a scalar subquery.
 
-    ``seq`` is unique and positive, so these ids are unique, increasing in
-    request order and above every existing id. One tiny aggregate job.
+    New ids are ``high_water + seq``: ``seq`` is unique and positive, so these
+    ids are unique, increasing in request order and above every existing id.
+    The maximum is a partial aggregate evaluated once, inside the same plan.
     """
-    row = df.agg(F.max(col).alias("m")).first()
-    return int(row["m"]) if row is not None and row["m"] is not None else 0
+    return df.agg(F.coalesce(F.max(col), F.lit(0).cast("long")).alias("_high_water")).scalar()
 
 
-def new_ids(base: int) -> Column:
-    return F.lit(base).cast("long") + F.col("seq")
+def new_ids(base: Column) -> Column:
+    return base + F.col("seq")
 
 
 def exists_in(df: DataFrame, key: Column, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
