@@ -25,12 +25,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for a large cluster reading tens of terabytes: enough
+# shuffle partitions that each holds a few hundred MB of the largest shuffle
+# (AQE coalesces the small ones back), larger scan splits, an explicit
+# broadcast ceiling (runtime-measured by AQE), and RocksDB for stream state,
+# which keeps one row per user or professional without expiry.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app: str = "marketlens",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Session with the recommended settings (plus ``CLUSTER_CONF`` when ``cluster``)."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}
+    for k, v in {**base, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
