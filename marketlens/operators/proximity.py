@@ -60,6 +60,10 @@ def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float) -
     check runs in parallel even when a source table arrives as one file.
     """
     side = max(radius_km, 1e-6)
+    # An explicit count: the candidate check is CPU-bound (trigonometry per
+    # pair), so it is spread over all shuffle partitions rather than coalesced
+    # by bytes.
+    parts = int(origin_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     o = (origin_rows.withColumns(trig_columns(F.col("o_lat"), F.col("o_lon"), "_o"))
          .withColumn("_c", cube_cell(F.col("o_lat"), F.col("o_lon"), side))
          .select("*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"), F.col("_c.cz").alias("cz"))
@@ -68,7 +72,7 @@ def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float) -
           .withColumn("_n", F.explode(neighbour_cells(cube_cell(F.col("lat"), F.col("lon"), side))))
           .select("*", F.col("_n.cx").alias("cx"), F.col("_n.cy").alias("cy"),
                   F.col("_n.cz").alias("cz")).drop("_n")
-          .repartition("cx", "cy", "cz"))
+          .repartition(parts, "cx", "cy", "cz"))
     joined = o.join(tg, ["cx", "cy", "cz"])
     return (joined.withColumn("distance_km", distance_from_terms("_o", "_t"))
             .where(F.col("distance_km") <= F.lit(radius_km))
