@@ -15,7 +15,7 @@ CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
 
 
 def is_blank(c: Column) -> Column:
-    """NULL or the empty string (the source treats both as missing)."""
+    """NULL or the empty string (the marketplace application treats both as missing)."""
     return c.isNull() | (c == F.lit(""))
 
 

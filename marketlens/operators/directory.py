@@ -1,6 +1,6 @@
 """The professional directory and its filtered views.
 
-The source builds the directory with one SQL statement that joins users,
+The marketplace application builds the directory with one SQL statement that joins users,
 profiles, skills, catalog, payment methods and positions and then de-duplicates
 the fan-out. Here each bridge table is aggregated to one row per professional
 first (a partial, map-side aggregation), so the wide join never multiplies rows:
@@ -122,7 +122,7 @@ def professional_directory(t: Tables) -> DataFrame:
 def directory_by_trade(t: Tables, trade: str = "Electricidad", full_lists: bool = False) -> DataFrame:
     """Directory rows of professionals with that exact trade name.
 
-    As in the source, the trade list is narrowed to the matched name unless
+    As the marketplace application does, the trade list is narrowed to the matched name unless
     ``full_lists`` is set.
     """
     matched = professionals_with_trade(t, trade)

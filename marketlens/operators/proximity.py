@@ -1,6 +1,6 @@
 """Proximity search for every located user at once.
 
-The source answers one searcher at a time by computing the distance to every
+The marketplace application answers one searcher at a time by computing the distance to every
 professional. Run for all users that would be a users x professionals product.
 Instead both sides are bucketed into cubes of the search radius in 3-D (see
 :mod:`marketlens.functions.geo`); the target side (located professionals, the

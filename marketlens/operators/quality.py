@@ -1,6 +1,6 @@
 """Data-quality checks: declared schema rules and dangling references.
 
-The source declares NOT NULL, CHECK and UNIQUE constraints and foreign keys,
+The marketplace schema declares NOT NULL, CHECK and UNIQUE constraints and foreign keys,
 but never enables foreign-key enforcement, so exports carry both kinds of
 breakage. Each check here is a filter or an anti join over whole tables.
 """

@@ -1,9 +1,9 @@
 """The three writers of a professional's stored rating.
 
-The source keeps ``rating_avg`` and ``rating_count`` on the profile and three
+The marketplace keeps ``rating_avg`` and ``rating_count`` on the profile and three
 code paths overwrite them: a mean over reviews, a mean over rated services,
 and a running mean fed by close-and-rate scores. They are kept as separate
-operators; whichever runs last wins, as in the source.
+operators; whichever runs last wins, as in the marketplace application.
 """
 
 from __future__ import annotations

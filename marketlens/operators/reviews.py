@@ -1,6 +1,6 @@
 """Review reads: statistics, paged lists, summaries and integrity audits.
 
-Paged lists are the per-key ``ORDER BY ... LIMIT`` queries of the source run for
+Paged lists are the per-key ``ORDER BY ... LIMIT`` queries of the marketplace application run for
 every key at once. The rank filter ``position <= offset + limit`` lets Catalyst
 insert a partial per-group limit before the shuffle (``WindowGroupLimit``), so a
 professional with millions of reviews ships only ``limit`` rows per map task.

@@ -110,6 +110,6 @@ KEYS: dict[str, tuple[str, ...]] = {name: ("id",) for name in TABLES}
 KEYS["catalog"] = ("kind", "id")
 KEYS["requests"] = ("seq",)
 
-# Value domains declared by the source schema.
+# Value domains declared by the marketplace schema.
 STATUSES = ("pendiente", "aceptado", "completado", "cancelado", "rechazado")
 PAYMENT_METHODS = ("efectivo", "transferencia", "tarjeta", "paypal")
