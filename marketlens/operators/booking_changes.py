@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import is_blank
-from marketlens.operators.changes import (Change, Pin, earliest_by_seq, first_reason,
-                                          guarded_requests, high_water, is_blocked, keep,
-                                          latest_by_seq, new_ids, unguarded_requests)
+from marketlens.operators.changes import (Change, Pin, append_rows, earliest_by_seq, first_reason,
+                                          guarded_requests, is_blocked, keep, latest_by_seq,
+                                          unguarded_requests)
 from marketlens.operators.ratings import (merge_running_ratings, refresh_ratings_from_reviews,
                                           refresh_ratings_from_services)
 from marketlens.sources.schemas import REVIEWS, SERVICES, STATUSES
@@ -57,15 +57,8 @@ def create_services(t: Tables, requests: DataFrame | None = None, pin: Pin = kee
         F.col("ts").alias("created_at"), "service_date", "service_time", "address_id", "notes",
         F.lit("pendiente").alias("status"), F.lit(True).alias("active"),
         F.lit(None).cast("double").alias("total_price"))
-    base = high_water(t.services)
-    rows = booked.select(
-        new_ids(base).alias("id"), "client_id", "professional_id", "created_at", "service_date",
-        "service_time", "address_id", "notes", "status", "active", F.lit(None).cast("string").alias("cancel_reason"),
-        "total_price", F.lit(None).cast("double").alias("rating"),
-        F.lit(None).cast("string").alias("rating_comment"),
-        F.lit(None).cast("timestamp_ntz").alias("finished_at"))
-    return Change(decided, {"booked": booked,
-                            "services": t.services.select(*SERVICE_COLUMNS).unionByName(rows)})
+    services = append_rows(t.services.select(*SERVICE_COLUMNS), booked)
+    return Change(decided, {"booked": booked, "services": services})
 
 
 def apply_status_changes(t: Tables, requests: DataFrame | None = None, pin: Pin = keep) -> Change:
@@ -216,11 +209,7 @@ def create_reviews(t: Tables, requests: DataFrame | None = None, pin: Pin = keep
     added = decided.where(F.col("reason").isNull()).select(
         "seq", F.col("_resolved").alias("professional_id"), F.col("actor_id").alias("user_id"),
         "service_id", "rating", "comment", F.col("ts").alias("created_at"))
-    base = high_water(t.reviews)
-    reviews = t.reviews.select(*REVIEW_COLUMNS).unionByName(added.select(
-        new_ids(base).alias("id"), "professional_id", "user_id", "service_id", "rating", "comment",
-        F.lit(None).cast("string").alias("response"), "created_at",
-        F.lit(None).cast("timestamp_ntz").alias("responded_at")))
+    reviews = append_rows(t.reviews.select(*REVIEW_COLUMNS), added)
     professionals = refresh_ratings_from_reviews(t.professionals, reviews, added.select("professional_id"))
     return Change(decided, {"added": added, "reviews": reviews, "professionals": professionals})
 

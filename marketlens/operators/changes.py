@@ -128,6 +128,26 @@ def new_ids(base: Column) -> Column:
     return base + F.col("seq")
 
 
+def append_rows(table: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None,
+                id_col: str = "id") -> DataFrame:
+    """Insert sink: append accepted ``rows`` (with a ``seq`` column) to ``table``.
+
+    New ids are the table's high-water mark plus ``seq``; ``defaults`` fill a
+    column when the row leaves it NULL or lacks it (the schema's DEFAULT
+    clauses); every other missing column is NULL.
+    """
+    defaults = defaults or {}
+    filled = rows.withColumn(id_col, new_ids(high_water(table, id_col)))
+    out = []
+    for field in table.schema.fields:
+        name = field.name
+        value = F.col(name) if name in filled.columns else F.lit(None)
+        if name in defaults:
+            value = F.coalesce(value, defaults[name])
+        out.append(value.cast(field.dataType).alias(name))
+    return table.unionByName(filled.select(*out))
+
+
 def exists_in(df: DataFrame, key: Column, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: does ``key`` match a row of ``parent``?"""
     keys = parent.select(F.col(parent_key).alias(f"_{flag}_k")).distinct().withColumn(flag, F.lit(True))

@@ -34,11 +34,33 @@ def write_documents(docs: DataFrame, out: str) -> None:
     docs.select("document").write.text(out)
 
 
+def export_documents(items: DataFrame, key: str, order: list[Column], item_cols: list[str],
+                     out: str, page_size: int = 1000) -> DataFrame:
+    """Build the paged documents per ``key``, write them as JSON lines to ``out``, and return them.
+
+    The pages are written once as Parquet (``out/pages``) and the JSON text
+    (``out/json``) is derived from that written copy.
+    """
+    paged_documents(items, key, order, item_cols, page_size).write.parquet(f"{out}/pages")
+    pages = items.sparkSession.read.parquet(f"{out}/pages")
+    write_documents(pages, f"{out}/json")
+    return pages
+
+
+REVIEW_ORDER_COLUMNS = ["id", "rating", "comment", "response", "created_at", "user_id", "user_name"]
+
+
+def professional_review_items(reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """Review rows with the reviewer's name, the items of a professional's review list."""
+    authors = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
+    return reviews.join(authors, "user_id", "left")
+
+
+def newest_review_first() -> list[Column]:
+    return [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+
+
 def professional_review_documents(reviews: DataFrame, users: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each professional's reviews (newest first) with the reviewer's name, as documents."""
-    authors = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    items = reviews.join(authors, "user_id", "left")
-    return paged_documents(items, "professional_id",
-                           [F.col("created_at").desc_nulls_last(), F.col("id").desc()],
-                           ["id", "rating", "comment", "response", "created_at", "user_id", "user_name"],
-                           page_size)
+    return paged_documents(professional_review_items(reviews, users), "professional_id",
+                           newest_review_first(), REVIEW_ORDER_COLUMNS, page_size)
