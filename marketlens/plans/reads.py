@@ -177,10 +177,6 @@ def list_catalogs(spark: SparkSession, path: str) -> DataFrame:
     return catalog.list_catalogs(load_tables(spark, path))
 
 
-def seed_catalogs(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.seed_catalogs(load_tables(spark, path))
-
-
 def approx_hourly_rate_quantiles(spark: SparkSession, path: str) -> DataFrame:
     return catalog.approx_hourly_rate_quantiles(load_tables(spark, path))
 
@@ -193,10 +189,6 @@ def orphan_keys(spark: SparkSession, path: str) -> DataFrame:
     return quality.orphan_keys(load_tables(spark, path))
 
 
-def clean_request_log(spark: SparkSession, path: str) -> DataFrame:
-    return requests.clean_request_log(load_tables(spark, path))
-
-
 def refresh_ratings_from_reviews(spark: SparkSession, path: str) -> DataFrame:
     return ratings.refresh_from_reviews_job(load_tables(spark, path))
 

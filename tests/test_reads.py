@@ -4,7 +4,7 @@ import pytest
 
 from marketlens.operators import (accounts, addresses, catalog, messages, proximity, quality,
                                   ratings, requests, reviews, services)
-from marketlens.plans import reads
+from marketlens.plans import changes, reads
 from tests.oracle import check_against_sql
 
 CASES = [
@@ -18,7 +18,7 @@ CASES = [
     (reads.resolve_provider_keys, requests.RESOLVE_PROVIDER_KEYS_SQL),
     (reads.validate_uploads, requests.VALIDATE_UPLOADS_SQL),
     (reads.check_favorites, requests.CHECK_FAVORITES_SQL),
-    (reads.clean_request_log, requests.CLEAN_REQUEST_LOG_SQL),
+    (changes.clean_request_log, requests.CLEAN_REQUEST_LOG_SQL),
     (reads.review_stats, reviews.REVIEW_STATS_SQL),
     (reads.professional_review_pages, reviews.PROFESSIONAL_REVIEW_PAGES_SQL),
     (reads.user_review_pages, reviews.USER_REVIEW_PAGES_SQL),
