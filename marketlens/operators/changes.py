@@ -129,15 +129,18 @@ def new_ids(base: Column) -> Column:
 
 
 def append_rows(table: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None,
-                id_col: str = "id") -> DataFrame:
+                id_col: str = "id", high_water_of: DataFrame | None = None) -> DataFrame:
     """Insert sink: append accepted ``rows`` (with a ``seq`` column) to ``table``.
 
-    New ids are the table's high-water mark plus ``seq``; ``defaults`` fill a
-    column when the row leaves it NULL or lacks it (the schema's DEFAULT
-    clauses); every other missing column is NULL.
+    New ids are the high-water mark plus ``seq``; the mark is taken from
+    ``high_water_of`` (the table before any deletion in the same job, so freed
+    ids are not reused) or else from ``table``. ``defaults`` fill a column when
+    the row leaves it NULL or lacks it (the schema's DEFAULT clauses); every
+    other missing column is NULL.
     """
     defaults = defaults or {}
-    filled = rows.withColumn(id_col, new_ids(high_water(table, id_col)))
+    mark = high_water(high_water_of if high_water_of is not None else table, id_col)
+    filled = rows.withColumn(id_col, new_ids(mark))
     out = []
     for field in table.schema.fields:
         name = field.name

@@ -1,0 +1,63 @@
+"""Change jobs that take several request kinds on the same keys, interleaved by seq.
+
+Adding and removing a favorite act on the same (user, professional) pair, and
+their outcomes depend on each other's order: a removal before the addition
+finds nothing, after it deletes it. Whatever an add or remove decides, the pair
+is present right after any valid add and absent right after any valid remove
+(an add on a present pair and a remove on an absent pair are refused but leave
+that same state). So the state before each request is given by the previous
+valid request on the pair, which the skew-safe running value carries forward;
+no request has to wait for the decision of another.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.functions.ranking import running_within
+from marketlens.operators.changes import (Change, Pin, append_rows, exists_in, first_reason,
+                                          guarded_requests, is_blocked, keep)
+from marketlens.operators.requests import distinct_requests
+from marketlens.sources.schemas import FAVORITES
+from marketlens.sources.tables import Tables
+
+FAVORITE_KINDS = ("add_favorite", "remove_favorite")
+
+
+def apply_favorite_changes(t: Tables, requests: DataFrame | None = None, pin: Pin = keep) -> Change:
+    """Add and remove favorites in one pass, in seq order across both kinds."""
+    r = requests if requests is not None else distinct_requests(
+        t.requests.where(F.col("kind").isin(*FAVORITE_KINDS)))
+    r = guarded_requests(t, "add_favorite", r)
+    r = exists_in(r, F.col("professional_id"), t.professionals, "id", "_pro")
+    stored = (t.favorites.select(F.col("user_id").alias("_fu"), F.col("professional_id").alias("_fp"))
+              .distinct().withColumn("_stored", F.lit(True)))
+    r = (r.join(stored, (r.actor_id == stored._fu) & (r.professional_id == stored._fp), "left")
+         .drop("_fu", "_fp").withColumn("_stored", F.coalesce("_stored", F.lit(False))))
+    is_add = F.col("kind") == "add_favorite"
+    # Requests that set the pair's state: valid adds and removes of unblocked callers.
+    shaped = ~F.col("_blocked") & (~is_add | F.col("_pro"))
+    r = r.withColumn("_shaped", shaped)
+    r = running_within(r, ["actor_id", "professional_id"], [F.col("seq").asc()],
+                       lasts_before={"_prev": F.when(F.col("_shaped"), F.col("kind"))})
+    present = F.when(F.col("_prev").isNotNull(), F.col("_prev") == "add_favorite").otherwise(F.col("_stored"))
+    reason = first_reason(
+        is_blocked(),
+        (is_add & ~F.col("_pro"), "unknown_professional"),
+        (is_add & present, "already_favorite"),
+        (~is_add & ~present, "not_favorite"))
+    decided = pin(r.withColumn("reason", reason).drop("_prev"), "apply_favorite_changes")
+    ok = decided.where(F.col("reason").isNull())
+    pair = ["actor_id", "professional_id"]
+    last = ok.groupBy(*pair).agg(
+        F.max_by("kind", "seq").alias("_last_kind"),
+        F.max(F.when(F.col("kind") == "remove_favorite", F.col("seq"))).alias("_last_remove"),
+        F.max_by(F.struct("seq", "ts"), F.when(F.col("kind") == "add_favorite", F.col("seq"))).alias("_add"))
+    removed = last.where(F.col("_last_remove").isNotNull()).select(
+        F.col("actor_id").alias("user_id"), "professional_id")
+    kept = t.favorites.select(*FAVORITES.fieldNames()).join(removed, ["user_id", "professional_id"], "left_anti")
+    added = last.where(F.col("_last_kind") == "add_favorite").select(
+        F.col("_add.seq").alias("seq"), F.col("actor_id").alias("user_id"), "professional_id",
+        F.col("_add.ts").alias("added_at"))
+    return Change(decided, {"favorites": append_rows(kept, added, high_water_of=t.favorites)})

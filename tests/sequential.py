@@ -230,6 +230,30 @@ def remove_favorites(path):
     return rows
 
 
+def favorite_changes(path):
+    """Adds and removes of favorites interleaved in seq order."""
+    users = load(path, "users")
+    pros = {p["id"] for p in load(path, "professionals")}
+    rows = load(path, "favorites")
+    blocked = {u["id"] for u in users if u["is_blocked"] is True}
+    seen = {}
+    for r in load(path, "requests"):
+        if r["kind"] in ("add_favorite", "remove_favorite"):
+            seen.setdefault(r["seq"], r)
+    for r in (seen[s] for s in sorted(seen)):
+        if r["actor_id"] is not None and r["actor_id"] in blocked:
+            continue
+        pair = (r["actor_id"], r["professional_id"])
+        hit = [f for f in rows if (f["user_id"], f["professional_id"]) == pair]
+        if r["kind"] == "add_favorite":
+            if r["professional_id"] not in pros or hit:
+                continue
+            rows.append({"id": None, "user_id": pair[0], "professional_id": pair[1], "added_at": r["ts"]})
+        elif hit:
+            rows = [f for f in rows if f not in hit]
+    return rows
+
+
 def _pro_user(pros, pid):
     for p in pros:
         if p["id"] == pid:

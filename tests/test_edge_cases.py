@@ -256,3 +256,24 @@ def test_replay_judges_blocking_at_each_request(spark):
     assert rejects == {15: "blocked"}
     names = {r.id: r.name for r in spark.read.parquet(f"{folder}/snapshot/users").collect()}
     assert names == {1: "uno", 2: "dos"}
+
+
+def test_interleaved_favorites(spark):
+    from marketlens.operators.interleaved import apply_favorite_changes
+
+    t = bundle(spark, users=[user(1)], professionals=[{"id": 7, "user_id": 2}],
+               favorites=[{"id": 3, "user_id": 1, "professional_id": 7, "added_at": T0}],
+               requests=[req(1, "remove_favorite", 1, professional_id=7),
+                         req(2, "add_favorite", 1, professional_id=7),
+                         req(3, "add_favorite", 1, professional_id=7),
+                         req(4, "remove_favorite", 1, professional_id=7),
+                         req(5, "remove_favorite", 1, professional_id=7),
+                         req(6, "add_favorite", 1, professional_id=7),
+                         req(7, "remove_favorite", 1, professional_id=8)])
+    change = apply_favorite_changes(t)
+    reasons = {r.seq: r.reason for r in change.decided.collect()}
+    assert reasons == {1: None, 2: None, 3: "already_favorite", 4: None, 5: "not_favorite", 6: None,
+                       7: "not_favorite"}
+    rows = change.outputs["favorites"].collect()
+    assert [(r.user_id, r.professional_id, r.added_at) for r in rows] == [(1, 7, T0 + dt.timedelta(seconds=6))]
+    assert rows[0].id > 3
