@@ -19,7 +19,8 @@ from marketlens.functions.ranking import running_within
 from marketlens.operators.changes import (Change, Pin, append_rows, exists_in, first_reason,
                                           guarded_requests, is_blocked, keep)
 from marketlens.operators.requests import distinct_requests
-from marketlens.sources.schemas import FAVORITES
+from marketlens.functions.text import is_blank
+from marketlens.sources.schemas import FAVORITES, STATUSES
 from marketlens.sources.tables import Tables
 
 FAVORITE_KINDS = ("add_favorite", "remove_favorite")
@@ -61,3 +62,143 @@ def apply_favorite_changes(t: Tables, requests: DataFrame | None = None, pin: Pi
         F.col("_add.seq").alias("seq"), F.col("actor_id").alias("user_id"), "professional_id",
         F.col("_add.ts").alias("added_at"))
     return Change(decided, {"favorites": append_rows(kept, added, high_water_of=t.favorites)})
+
+
+LIFECYCLE_KINDS = ("status_change", "rate_service", "close_and_rate")
+
+
+def _rating_out_of_range(c):
+    return c.isNull() | (c < 1) | (c > 5)
+
+
+def apply_booking_lifecycle(t: Tables, requests: DataFrame | None = None, pin: Pin = keep) -> Change:
+    """Status changes, service ratings and close-and-rate in one pass, in seq order across kinds.
+
+    A status change never depends on the booking's state, so it is decided
+    alone. A rating needs the booking completed at its seq, and closing needs it
+    completed and still active: both read the last accepted status change
+    before them (carried forward per booking with the skew-safe running value).
+    Only the first valid close of a booking counts; after it the booking is
+    inactive. Each column then takes its last accepted write.
+
+    The professional's stored rating has two writers: a rating refreshes it
+    from the booking ratings of that moment, and a close folds its score into
+    the running mean. So for each professional the last refresh is rebuilt
+    from every booking's rating as of that seq, and the closes after it are
+    folded in.
+    """
+    from marketlens.operators.booking_changes import SERVICE_COLUMNS, _service_parties
+
+    r = requests if requests is not None else distinct_requests(
+        t.requests.where(F.col("kind").isin(*LIFECYCLE_KINDS)))
+    r = guarded_requests(t, "status_change", r).withColumnRenamed("reason", "cancel_text")
+    r = r.join(_service_parties(t), r.service_id == F.col("_sid"), "left")
+    kind, st = F.col("kind"), F.col("status")
+    closing = st.isin("cancelado", "rechazado")
+    client = F.coalesce(F.col("actor_id") == F.col("_client"), F.lit(False))
+    party = client | F.coalesce(F.col("actor_id") == F.col("_svc_pro_user"), F.lit(False))
+    change_reason = first_reason(
+        is_blocked(), (~st.isin(*STATUSES) | st.isNull(), "unknown_status"),
+        (closing & is_blank(F.col("cancel_text")), "missing_reason"),
+        ((st == "completado") & F.col("price").isNull(), "missing_price"),
+        (F.col("_sid").isNull(), "not_found"), (~party, "not_party"))
+    r = r.withColumn("_change_ok", (kind == "status_change") & change_reason.isNull())
+    r = running_within(r, ["service_id"], [F.col("seq").asc()], lasts_before={
+        "_status_prev": F.when(F.col("_change_ok"), st),
+        "_closing_prev": F.when(F.col("_change_ok") & closing, F.lit(True))})
+    completed = F.coalesce(F.coalesce(F.col("_status_prev"), F.col("_status")) == "completado", F.lit(False))
+    open_now = completed & F.coalesce(F.col("_active"), F.lit(False)) & F.col("_closing_prev").isNull()
+    rate_reason = first_reason(
+        is_blocked(), (_rating_out_of_range(F.col("rating")), "invalid_rating"),
+        (F.col("_sid").isNull(), "not_found"), (~completed, "not_completed"), (~client, "not_client"))
+    close_pre = first_reason(
+        is_blocked(),
+        (_rating_out_of_range(F.col("service_rating")) | _rating_out_of_range(F.col("professional_rating")),
+         "invalid_rating"),
+        (F.col("_sid").isNull(), "not_found"), (~open_now, "not_active"), (~client, "not_client"),
+        (~F.coalesce(F.col("_pro_exists"), F.lit(False)), "missing_professional"))
+    r = r.withColumn("_close_pre", F.when(kind == "close_and_rate", close_pre))
+    first = (r.where((kind == "close_and_rate") & F.col("_close_pre").isNull())
+             .groupBy(F.col("service_id").alias("_w_sid")).agg(F.min("seq").alias("_win")))
+    r = r.join(first, r.service_id == first._w_sid, "left")
+    after_close = F.col("_win").isNotNull() & (F.col("seq") > F.col("_win"))
+    close_reason = F.when(after_close & (F.col("_close_pre").isNull()
+                                         | F.col("_close_pre").isin("not_client", "missing_professional")),
+                          F.lit("not_active")).otherwise(F.col("_close_pre"))
+    reason = (F.when(kind == "status_change", change_reason)
+              .when(kind == "rate_service", rate_reason).otherwise(close_reason))
+    decided = pin(r.withColumn("reason", reason), "apply_booking_lifecycle")
+    ok = decided.where(F.col("reason").isNull())
+
+    seq = F.col("seq")
+    is_change, is_rate, is_close = (kind == "status_change", kind == "rate_service",
+                                    kind == "close_and_rate")
+    ends = (is_change & st.isin("cancelado", "rechazado", "completado")) | is_close
+    new_rating = F.when(is_rate, F.col("rating")).when(is_close, F.col("service_rating"))
+    folded = ok.groupBy(F.col("service_id").alias("_target")).agg(
+        F.max_by("status", F.when(is_change, seq)).alias("_status_new"),
+        F.max(F.when(is_change, seq)).alias("_status_seq"),
+        F.bool_or((is_change & closing) | is_close).alias("_deactivated"),
+        F.max_by("cancel_text", F.when(is_change & closing, seq)).alias("_reason_new"),
+        F.max(F.when(is_change & closing, seq)).alias("_reason_seq"),
+        F.max_by("price", F.when(is_change & (st == "completado"), seq)).alias("_price_new"),
+        F.max(F.when(is_change & (st == "completado"), seq)).alias("_price_seq"),
+        F.max_by("ts", F.when(ends, seq)).alias("_finished_new"),
+        F.max(F.when(ends, seq)).alias("_finished_seq"),
+        F.max_by(F.struct(new_rating.alias("r"), F.col("comment").alias("c")),
+                 F.when(is_rate | is_close, seq)).alias("_rated"),
+        F.max(F.when(is_rate | is_close, seq)).alias("_rated_seq"))
+    s = t.services.join(folded, t.services.id == folded._target, "left")
+
+    def newer(col: str, new: str, at: str):
+        return F.when(F.col(at).isNotNull(), F.col(new)).otherwise(F.col(col))
+
+    services = s.withColumns({
+        "status": newer("status", "_status_new", "_status_seq"),
+        "active": F.when(F.coalesce("_deactivated", F.lit(False)), F.lit(False)).otherwise(F.col("active")),
+        "cancel_reason": newer("cancel_reason", "_reason_new", "_reason_seq"),
+        "total_price": newer("total_price", "_price_new", "_price_seq"),
+        "finished_at": newer("finished_at", "_finished_new", "_finished_seq"),
+        "rating": newer("rating", "_rated.r", "_rated_seq"),
+        "rating_comment": newer("rating_comment", "_rated.c", "_rated_seq"),
+    }).select(*SERVICE_COLUMNS)
+    return Change(decided, {"services": services,
+                            "professionals": _lifecycle_ratings(t, ok)})
+
+
+def _lifecycle_ratings(t: Tables, ok: DataFrame) -> DataFrame:
+    """Stored ratings after the accepted ratings and closes, in their seq order."""
+    kind = F.col("kind")
+    writes = ok.where(kind.isin("rate_service", "close_and_rate")).select(
+        "service_id", "seq", F.when(kind == "rate_service", F.col("rating"))
+        .otherwise(F.col("service_rating")).alias("_w_rating"))
+    # The last refresh per professional: its latest accepted rating request.
+    last_refresh = (ok.where(kind == "rate_service").groupBy(F.col("_svc_pro").alias("_p"))
+                    .agg(F.max("seq").alias("_refresh_seq")))
+    svc = t.services.select(F.col("id").alias("_s"), F.col("professional_id").alias("_p"),
+                            F.col("rating").alias("_stored_rating"))
+    as_of = (svc.join(last_refresh, "_p")
+             .join(writes, (F.col("_s") == writes.service_id) & (writes.seq <= F.col("_refresh_seq")), "left")
+             .groupBy("_p", "_s", "_stored_rating")
+             .agg(F.max_by("_w_rating", "seq").alias("_w"), F.max("seq").alias("_w_seq")))
+    rating_then = F.when(F.col("_w_seq").isNotNull(), F.col("_w")).otherwise(F.col("_stored_rating"))
+    refreshed = as_of.groupBy("_p").agg(F.avg(rating_then).alias("_r_avg"),
+                                        F.count(rating_then).alias("_r_n"))
+    refreshed = refreshed.join(last_refresh, "_p")
+    closes = ok.where(kind == "close_and_rate").select(F.col("_svc_pro").alias("_p"), "seq",
+                                                       F.col("professional_rating").alias("_score"))
+    p = (t.professionals.join(refreshed, t.professionals.id == refreshed._p, "left").drop("_p"))
+    after = (closes.join(p.select(F.col("id").alias("_p"), "_refresh_seq"), "_p")
+             .where(F.col("_refresh_seq").isNull() | (F.col("seq") > F.col("_refresh_seq")))
+             .groupBy("_p").agg(F.sum("_score").alias("_s"), F.count(F.lit(1)).alias("_k")))
+    p = p.join(after, p.id == after._p, "left")
+    refreshed_here = F.col("_refresh_seq").isNotNull()
+    a = F.when(refreshed_here, F.col("_r_avg")).otherwise(F.col("rating_avg"))
+    n = F.when(refreshed_here, F.col("_r_n")).otherwise(F.col("rating_count"))
+    a0, n0 = F.coalesce(a, F.lit(0.0)), F.coalesce(n, F.lit(0).cast("long"))
+    folded = F.col("_k").isNotNull()
+    out = p.withColumns({
+        "rating_avg": F.when(folded, (a0 * n0 + F.col("_s")) / (n0 + F.col("_k"))).otherwise(a),
+        "rating_count": F.when(folded, n0 + F.col("_k")).otherwise(n),
+    })
+    return out.select(*t.professionals.columns)

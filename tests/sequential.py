@@ -254,6 +254,58 @@ def favorite_changes(path):
     return rows
 
 
+def booking_lifecycle(path):
+    """Status changes, ratings and close-and-rate interleaved in seq order, with rating writers."""
+    users = load(path, "users")
+    pros = load(path, "professionals")
+    pro_by_id = {p["id"]: p for p in pros}
+    svcs = load(path, "services")
+    by_id = {s["id"]: s for s in svcs}
+    blocked = {u["id"] for u in users if u["is_blocked"] is True}
+    seen = {}
+    for r in load(path, "requests"):
+        if r["kind"] in ("status_change", "rate_service", "close_and_rate"):
+            seen.setdefault(r["seq"], r)
+    for r in (seen[q] for q in sorted(seen)):
+        if r["actor_id"] is not None and r["actor_id"] in blocked:
+            continue
+        s = by_id.get(r["service_id"])
+        if r["kind"] == "status_change":
+            st = r["status"]
+            if st not in STATUSES or (st in ("cancelado", "rechazado") and blank(r["reason"])):
+                continue
+            if (st == "completado" and r["price"] is None) or s is None:
+                continue
+            if r["actor_id"] != s["client_id"] and r["actor_id"] != _pro_user(pros, s["professional_id"]):
+                continue
+            s["status"] = st
+            if st in ("cancelado", "rechazado"):
+                s.update(active=False, cancel_reason=r["reason"], finished_at=r["ts"])
+            if st == "completado":
+                s.update(total_price=r["price"], finished_at=r["ts"])
+        elif r["kind"] == "rate_service":
+            if _bad_rating(r["rating"]) or s is None or s["status"] != "completado" or s["client_id"] != r["actor_id"]:
+                continue
+            s.update(rating=r["rating"], rating_comment=r["comment"])
+            p = pro_by_id.get(s["professional_id"])
+            if p is not None:
+                rated = [x["rating"] for x in svcs if x["professional_id"] == p["id"] and x["rating"] is not None]
+                p["rating_avg"] = sum(rated) / len(rated) if rated else None
+                p["rating_count"] = len(rated)
+        else:
+            if _bad_rating(r["service_rating"]) or _bad_rating(r["professional_rating"]) or s is None:
+                continue
+            if s["status"] != "completado" or s["active"] is not True or s["client_id"] != r["actor_id"]:
+                continue
+            p = pro_by_id.get(s["professional_id"])
+            if p is None:
+                continue
+            s.update(rating=r["service_rating"], rating_comment=r["comment"], active=False, finished_at=r["ts"])
+            a, n = p["rating_avg"] or 0.0, p["rating_count"] or 0
+            p["rating_avg"], p["rating_count"] = (a * n + r["professional_rating"]) / (n + 1), n + 1
+    return svcs, pros
+
+
 def _pro_user(pros, pid):
     for p in pros:
         if p["id"] == pid:

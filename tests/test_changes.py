@@ -188,3 +188,13 @@ def test_interleaved_favorites_match_one_at_a_time(spark, snap):
     assert_same_rows(spark_rows(out, cols), as_rows(seq.favorite_changes(snap), cols))
     ids = [r[0] for r in out.select("id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_interleaved_booking_lifecycle_matches_one_at_a_time(spark, snap):
+    from marketlens.operators.interleaved import apply_booking_lifecycle
+
+    change = run(spark, snap, apply_booking_lifecycle)
+    services, pros = seq.booking_lifecycle(snap)
+    assert_same_rows(spark_rows(change.outputs["services"], SERVICE_COLS), as_rows(services, SERVICE_COLS))
+    cols = ["id", "rating_avg", "rating_count"]
+    assert_same_rows(spark_rows(change.outputs["professionals"], cols), as_rows(pros, cols))

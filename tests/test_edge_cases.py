@@ -277,3 +277,24 @@ def test_interleaved_favorites(spark):
     rows = change.outputs["favorites"].collect()
     assert [(r.user_id, r.professional_id, r.added_at) for r in rows] == [(1, 7, T0 + dt.timedelta(seconds=6))]
     assert rows[0].id > 3
+
+
+def test_interleaved_booking_lifecycle(spark):
+    from marketlens.operators.interleaved import apply_booking_lifecycle
+
+    t = bundle(spark, users=[user(1), user(2)],
+               professionals=[{"id": 7, "user_id": 2, "rating_avg": 4.0, "rating_count": 2}],
+               services=[_service()],
+               requests=[req(1, "rate_service", 1, service_id=1, rating=5.0),
+                         req(2, "status_change", 2, service_id=1, status="completado", price=10.0),
+                         req(3, "rate_service", 1, service_id=1, rating=3.0),
+                         req(4, "close_and_rate", 1, service_id=1, service_rating=4.0, professional_rating=5.0),
+                         req(5, "close_and_rate", 1, service_id=1, service_rating=1.0, professional_rating=1.0),
+                         req(6, "rate_service", 1, service_id=1, rating=2.0)])
+    change = apply_booking_lifecycle(t)
+    reasons = {r.seq: r.reason for r in change.decided.collect()}
+    assert reasons == {1: "not_completed", 2: None, 3: None, 4: None, 5: "not_active", 6: None}
+    s = change.outputs["services"].collect()[0]
+    assert (s.status, s.active, s.rating, s.total_price) == ("completado", False, 2.0, 10.0)
+    p = change.outputs["professionals"].collect()[0]
+    assert (p.rating_avg, p.rating_count) == (2.0, 1)
