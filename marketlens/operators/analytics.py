@@ -1,4 +1,4 @@
-"""Marketplace health reports: the booking funnel, chat reply latency and review replies."""
+"""Marketplace health reports: booking funnel, chat reply latency, review replies, address usage."""
 
 from __future__ import annotations
 
@@ -82,3 +82,35 @@ SELECT CAST(date_trunc('month', s.service_date) AS DATE) AS month, count(*) AS b
          AS reviewed
 FROM services s GROUP BY 1
 """
+
+
+def address_usage(t: Tables) -> DataFrame:
+    """Per saved address: bookings that cite it, how many by its owner, and the latest date.
+
+    Addresses nobody books are candidates for clean-up; bookings by someone
+    other than the owner point at shared or mistyped addresses.
+    """
+    uses = t.services.where(F.col("address_id").isNotNull()).select(
+        F.col("address_id").alias("_aid"), F.col("client_id").alias("_client"), "service_date")
+    a = t.addresses.select(F.col("id").alias("address_id"), "user_id",
+                           F.coalesce("is_primary", F.lit(False)).alias("is_primary"))
+    per = uses.join(a.select(F.col("address_id").alias("_aid"), F.col("user_id").alias("_owner")), "_aid")
+    stats = per.groupBy("_aid").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count(F.when(F.col("_client") == F.col("_owner"), F.lit(1))).alias("owner_bookings"),
+        F.max("service_date").alias("last_booking_date"))
+    zero = F.lit(0).cast("long")
+    return (a.join(stats, a.address_id == stats._aid, "left")
+            .select("address_id", "user_id", "is_primary",
+                    F.coalesce("bookings", zero).alias("bookings"),
+                    F.coalesce("owner_bookings", zero).alias("owner_bookings"),
+                    "last_booking_date"))
+
+
+ADDRESS_USAGE_SQL = """
+SELECT a.id AS address_id, a.user_id, coalesce(a.is_primary, false) AS is_primary,
+       count(s.id) AS bookings, count(s.id) FILTER (WHERE s.client_id = a.user_id) AS owner_bookings,
+       max(s.service_date) AS last_booking_date
+FROM addresses a LEFT JOIN services s ON s.address_id = a.id
+GROUP BY a.id, a.user_id, a.is_primary
+"""

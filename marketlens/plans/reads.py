@@ -211,3 +211,7 @@ def chat_reply_latency(spark: SparkSession, path: str) -> DataFrame:
 
 def review_response_times(spark: SparkSession, path: str) -> DataFrame:
     return analytics.review_response_times(load_tables(spark, path))
+
+
+def address_usage(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.address_usage(load_tables(spark, path))

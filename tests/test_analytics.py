@@ -62,3 +62,7 @@ def test_review_response_times_brute_force(spark, snap):
             assert rank_ok(hours, got[pid].median_response_hours)
         else:
             assert got[pid].median_response_hours is None
+
+
+def test_address_usage_matches_sql(spark, snap):
+    check_against_sql(analytics.address_usage(load_tables(spark, snap)), analytics.ADDRESS_USAGE_SQL, snap)
