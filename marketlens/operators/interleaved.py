@@ -202,3 +202,40 @@ def _lifecycle_ratings(t: Tables, ok: DataFrame) -> DataFrame:
         "rating_count": F.when(folded, n0 + F.col("_k")).otherwise(n),
     })
     return out.select(*t.professionals.columns)
+
+
+SIGNUP_KINDS = ("register", "activate")
+
+
+def apply_signups(t: Tables, requests: DataFrame | None = None, pin: Pin = keep) -> Change:
+    """Registrations and email confirmations in one pass, in seq order across both kinds.
+
+    A registration is decided as in ``register_users`` (confirmations never
+    change emails). A confirmation matches an account holding its email at its
+    seq: a stored account, or one registered by an accepted request with a
+    lower seq; a confirmation that arrives before the registration finds nobody.
+    """
+    from marketlens.operators.account_changes import USER_COLUMNS, register_users
+
+    r = requests if requests is not None else distinct_requests(
+        t.requests.where(F.col("kind").isin(*SIGNUP_KINDS)))
+    reg = register_users(t, r.where(F.col("kind") == "register"))
+    accepted_regs = reg.decided.where(F.col("reason").isNull()).select(
+        F.col("email").alias("_reg_email"), F.col("seq").alias("_reg_seq"))
+    act = r.where(F.col("kind") == "activate").withColumn("_blocked", F.lit(False))
+    act = exists_in(act, F.col("email"), t.users, "email", "_stored")
+    act = act.join(accepted_regs, act.email == accepted_regs._reg_email, "left")
+    known = F.col("_stored") | F.coalesce(F.col("_reg_seq") < F.col("seq"), F.lit(False))
+    act = act.withColumn("reason", first_reason((~known, "unknown_email"))).drop("_reg_email", "_reg_seq")
+    cols = ["seq", "ts", "kind", "actor_id", "email", "reason"]
+    decided = pin(reg.decided.select(*cols).unionByName(act.select(*cols)), "apply_signups")
+    hits = (decided.where((F.col("kind") == "activate") & F.col("reason").isNull())
+            .select(F.col("email").alias("_e")).distinct().withColumn("_hit", F.lit(True)))
+    users = reg.outputs["users"]
+    u = users.join(hits, users.email == hits._e, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    out = u.withColumns({
+        "is_active": F.when(hit, F.lit(True)).otherwise(F.col("is_active")),
+        "email_verified": F.when(hit, F.lit(True)).otherwise(F.col("email_verified")),
+    }).select(*USER_COLUMNS)
+    return Change(decided, {"users": out})

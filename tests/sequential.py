@@ -306,6 +306,29 @@ def booking_lifecycle(path):
     return svcs, pros
 
 
+def signups(path):
+    """Registrations and confirmations interleaved in seq order."""
+    users = load(path, "users")
+    seen = {}
+    for r in load(path, "requests"):
+        if r["kind"] in ("register", "activate"):
+            seen.setdefault(r["seq"], r)
+    for r in (seen[q] for q in sorted(seen)):
+        if r["kind"] == "register":
+            if blank(r["name"]) or blank(r["phone"]) or blank(r["email"]):
+                continue
+            if any(u["email"] == r["email"] for u in users):
+                continue
+            users.append({"id": None, "name": r["name"], "phone": r["phone"], "email": r["email"],
+                          "birth_date": r["birth_date"], "is_active": False, "email_verified": False})
+        else:
+            for u in users:
+                if r["email"] is not None and u["email"] == r["email"]:
+                    u["is_active"] = True
+                    u["email_verified"] = True
+    return users
+
+
 def _pro_user(pros, pid):
     for p in pros:
         if p["id"] == pid:

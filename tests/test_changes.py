@@ -198,3 +198,11 @@ def test_interleaved_booking_lifecycle_matches_one_at_a_time(spark, snap):
     assert_same_rows(spark_rows(change.outputs["services"], SERVICE_COLS), as_rows(services, SERVICE_COLS))
     cols = ["id", "rating_avg", "rating_count"]
     assert_same_rows(spark_rows(change.outputs["professionals"], cols), as_rows(pros, cols))
+
+
+def test_interleaved_signups_match_one_at_a_time(spark, snap):
+    from marketlens.operators.interleaved import apply_signups
+
+    out = run(spark, snap, apply_signups).outputs["users"]
+    cols = ["name", "phone", "email", "birth_date", "is_active", "email_verified"]
+    assert_same_rows(spark_rows(out, cols), as_rows(seq.signups(snap), cols))
