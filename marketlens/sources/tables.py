@@ -30,6 +30,15 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_location(spark: SparkSession, name: str, location: str, fmt: str) -> DataFrame:
+    """Read one stored table; text formats get the table's declared schema."""
+    if fmt == "parquet":
+        return spark.read.parquet(location)
+    schema = TABLES.get(name) or {"pro_locations": PRO_LOCATIONS}[name]
+    reader = spark.read.schema(schema)
+    return reader.option("header", True).csv(location) if fmt == "csv" else reader.json(location)
+
+
 class Tables:
     """Lazy bundle of snapshot tables, addressed as attributes (``t.users``).
 
@@ -38,14 +47,18 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None,
+                 origins: dict[str, tuple[str, str]] | None = None):
         self.spark = spark
         self.path = path
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # Where stored tables live: name -> (location, format).
+        self._origins: dict[str, tuple[str, str]] = dict(origins or {})
+        self._replaced: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "path", "fmt"):
+        if name.startswith("_") or name in ("spark", "path", "fmt", "origin"):
             raise AttributeError(name)
         return self[name]
 
@@ -58,14 +71,33 @@ class Tables:
             self._frames[name] = frame
         return frame
 
+    def origin(self, name: str) -> tuple[str, str] | None:
+        """(location, format) of a table that is stored as is, or None if it was replaced in memory."""
+        if name in self._origins:
+            return self._origins[name]
+        if self.path is not None and name not in self._replaced:
+            return f"{self.path.rstrip('/')}/{name}.{_EXTENSIONS[self.fmt]}", self.fmt
+        return None
+
     def names(self) -> set[str]:
         """Tables held in memory (loaded or replaced so far)."""
         return set(self._frames)
 
     def replace(self, **frames: DataFrame) -> "Tables":
+        """A bundle with some tables swapped for in-memory DataFrames."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, self.fmt, merged)
+        origins = {k: v for k, v in self._origins.items() if k not in frames}
+        out = Tables(self.spark, self.path, self.fmt, merged, origins)
+        out._replaced = self._replaced | set(frames)
+        return out
+
+    def stored(self, **locations: tuple[str, str]) -> "Tables":
+        """A bundle where some tables are read from stored locations: name=(location, format)."""
+        frames = {name: read_location(self.spark, name, loc, fmt) for name, (loc, fmt) in locations.items()}
+        out = self.replace(**frames)
+        out._origins = {**out._origins, **locations}
+        return out
 
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:

@@ -241,7 +241,7 @@ def test_unknown_user_passes_block_filter(spark):
 def test_replay_judges_blocking_at_each_request(spark):
     import tempfile
 
-    from marketlens.plans.pipeline import replay
+    from marketlens.plans.pipeline import published_tables, replay
 
     # User 1 is blocked by an admin order at seq 10; user 2 starts blocked and is unblocked at seq 3.
     t = bundle(spark, users=[user(1), user(2, is_blocked=True)],
@@ -254,7 +254,7 @@ def test_replay_judges_blocking_at_each_request(spark):
     replay(spark, t, folder)
     rejects = {r.seq: r.reason for r in spark.read.parquet(f"{folder}/rejects").collect()}
     assert rejects == {15: "blocked"}
-    names = {r.id: r.name for r in spark.read.parquet(f"{folder}/snapshot/users").collect()}
+    names = {r.id: r.name for r in published_tables(spark, folder).users.collect()}
     assert names == {1: "uno", 2: "dos"}
 
 

@@ -90,7 +90,7 @@ def test_message_stream_stores_all_and_enriches_known_senders(spark, sf001):
 
 def test_request_log_stream_resumes_batch_by_batch(spark, tiny):
     """Two files arriving across a restart equal replaying the two seq halves in turn."""
-    from marketlens.plans.pipeline import _snapshot_tables, replay, start_request_log_stream
+    from marketlens.plans.pipeline import published_tables, replay, start_request_log_stream
 
     table = pq.read_table(os.path.join(tiny, "requests.parquet"))
     seqs = sorted(set(table.column("seq").to_pylist()))
@@ -105,13 +105,14 @@ def test_request_log_stream_resumes_batch_by_batch(spark, tiny):
     # The same two batches, replayed by hand.
     t = load_tables(spark, tiny)
     first = replay(spark, t.replace(requests=t.requests.where(f"seq <= {mid}")), f"{work}/manual0")
-    base = _snapshot_tables(spark, f"{work}/manual0")
+    base = published_tables(spark, f"{work}/manual0")
     replay(spark, base.replace(requests=t.requests.where(f"seq > {mid}")), f"{work}/manual1")
     assert first.count() > 0
     marker = spark.read.json(f"{work}/out/v1/_PUBLISHED").first()["folder"]
-    for name in ("users", "addresses", "services", "reviews", "favorites", "live_locations"):
-        got = spark.read.parquet(f"{marker}/snapshot/{name}")
-        want = spark.read.parquet(f"{work}/manual1/snapshot/{name}")
+    streamed, manual = published_tables(spark, marker), published_tables(spark, f"{work}/manual1")
+    for name in ("users", "addresses", "services", "reviews", "favorites", "live_locations",
+                 "professionals", "pro_locations"):
+        got, want = streamed[name], manual[name]
         cols = [c for c in want.columns if c != "id"] if name in ("addresses", "live_locations") else want.columns
         assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
             sorted(map(tuple, want.select(*cols).collect()), key=repr), name
