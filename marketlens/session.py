@@ -63,6 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint(eager=True)`` into the session's shared checkpoint folder.
+
+    When the folder is only given as the ``spark.checkpoint.dir`` setting of a
+    running session, it is handed to the SparkContext first.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/marketlens/{job}-{uuid.uuid4().hex[:12]}"
