@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import embedding_dedup, language_id, packing, simhash, token_store, url_filter
+from marketlens.llm import (embedding_dedup, language_id, line_quality, nearest, packing, pieces, pseudonyms,
+                            simhash, token_store, url_filter)
 from marketlens.session import run_folder
 
 # (host, path, verdict): the crawl rules, of which the longest fitting one wins.
@@ -32,6 +33,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret of all pseudonyms; the fallback is for trials, as anyone can trace its pseudonyms back."""
+    return os.environ.get("PSEUDONYM_KEY", "trial")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four of five labelled documents, the fifth held out."""
     documents = _read(spark, folder, "documents")
@@ -49,11 +55,42 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.match_rules(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = _read(spark, folder, "documents").select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
+                          (pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("lossless"))
+
+
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of embeddings with the same label, one representative kept."""
     return embedding_dedup.near_duplicates(_read(spark, folder, "embeddings"), threshold=0.93)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all others."""
+    vectors = _read(spark, folder, "embeddings")
+    return nearest.search(vectors, vectors.where(F.col("vec_id") % 50 == 0), neighbours=5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two of three labelled documents, the third held out."""
+    documents = _read(spark, folder, "documents")
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(True))
+    model = line_quality.fit(documents.where(~held_out), _read(spark, folder, "labels"))
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             line_quality.scored(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under the key in ``PSEUDONYM_KEY``."""
+    found = pseudonyms.pseudonymized(F.col("text"), pseudonym_key())
+    return (_read(spark, folder, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", "found.text", F.coalesce("found.n_replaced", F.lit(0)).alias("n_replaced")))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_read(spark, folder, "documents"), words=4, distance=4)
