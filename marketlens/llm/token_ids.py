@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 16 << 20
-TABLE_WORDS = 2_000_000
+BATCH_BYTES = 6 << 20
+TABLE_WORDS = 1_000_000
 
 MARKS = ".,!?;:%$&*#"
 LAST_LATIN = "\u024f"

@@ -48,10 +48,13 @@ def encoded(text: Column, tokenizer: str, end_id: int) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = byte_bpe(tokenizer)
         for batch in batches:
-            flat, counts = encoder.encode(batch)
-            out = np.full(len(flat) + len(counts), end_id, "<u4")
-            out[ranges(np.cumsum(counts + 1) - counts - 1, counts)] = flat
-            yield binary_slices(out, counts + 1)
+            parts = []
+            for part in text_slices(batch):
+                flat, counts = encoder.encode(part)
+                out = np.full(len(flat) + len(counts), end_id, "<u4")
+                out[ranges(np.cumsum(counts + 1) - counts - 1, counts)] = flat
+                parts.append(binary_slices(out, counts + 1))
+            yield pa.concat_arrays(parts)
 
     return run(text)
 
