@@ -54,7 +54,7 @@ def encoded(text: Column, tokenizer: str, end_id: int) -> Column:
                 out = np.full(len(flat) + len(counts), end_id, "<u4")
                 out[ranges(np.cumsum(counts + 1) - counts - 1, counts)] = flat
                 parts.append(binary_slices(out, counts + 1))
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     return run(text)
 
@@ -175,7 +175,7 @@ def write_store(tokens: DataFrame, path: str) -> None:
     @F.arrow_udf("struct<codes: binary, runs: binary, n_tokens: bigint>")
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = []
+            parts = [pa.array([], pa.struct([("codes", pa.binary()), ("runs", pa.binary()), ("n_tokens", pa.int64())]))]
             for part in text_slices(batch, SLICE_BYTES):
                 flat, counts = flat_values(part, "<u4")
                 words, word_counts, offsets, runs = codec.value.encode(flat, counts)
@@ -218,7 +218,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 offsets, _ = flat_values(runs.slice(done, len(part)), "<u4")
                 parts.append(binary_slices(codec.value.decode(words, word_counts, offsets, counts), counts))
                 done += len(part)
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     return (stored.join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens",

@@ -88,8 +88,8 @@ def match_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
     exact = possible.join(rules.withColumnsRenamed({"host": "key_host", "path": "key_path"}), ["key_host", "key_path"])
     found = exact.groupBy("host", "path").agg(F.max_by(
         F.struct(F.concat("key_host", "key_path").alias("rule"), "verdict"),
-        F.struct(F.length("key_host") + F.length("key_path"), F.length("key_host"))).alias("won"))
-    columns = [c for c in rows.columns if c not in ("rule", "verdict", "host", "path", "won")]
-    return (rows.select(*columns, "host", "path").join(found, ["host", "path"], "left")
-            .select(*columns, "host", "path", F.col("won.rule").alias("rule"),
-                    F.coalesce("won.verdict", F.lit(default)).alias("verdict")))
+        F.struct(F.length("key_host") + F.length("key_path"), F.length("key_host"))).alias("won")).select(
+            "host", "path", "won.*")
+    kept = [c for c in rows.columns if c not in ("rule", "verdict")]
+    return (rows.select(*kept).join(found, ["host", "path"], "left")
+            .select(*kept, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")))
