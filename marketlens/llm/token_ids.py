@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 6 << 20
-TABLE_WORDS = 1_000_000
+BATCH_BYTES = 4 << 20
+TABLE_WORDS = 500_000
 
 MARKS = ".,!?;:%$&*#"
 LAST_LATIN = "\u024f"
@@ -169,6 +169,8 @@ class ByteBpe:
                 flat, lengths = np.concatenate([flat, other])[ranges(starts[order], both[order])], both[order]
             ids.append(flat)
             counts.append(lengths)
+        # Workers live on after a task; what Arrow's pool holds ready would count against the executor.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(ids), np.concatenate(counts)
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
