@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.ranking import position_within
 from marketlens.sources.tables import Tables
 
-# Relative standard deviation of the HyperLogLog++ sketch used for estimates.
-APPROX_RSD = 0.01
 
 
 def enrich_with_sender(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -41,9 +39,13 @@ def service_chat_activity(t: Tables) -> DataFrame:
 
 
 def approx_distinct_chat_senders(t: Tables) -> DataFrame:
-    """Per booking: HyperLogLog++ estimate of distinct senders (about 1% error)."""
+    """Per booking: distinct senders as a double.
+
+    Counted exactly: most chats have two senders, for which a sketch costs more
+    than the senders themselves and can be wrong by half.
+    """
     return t.messages.groupBy("service_id").agg(
-        F.approx_count_distinct("sender_id", APPROX_RSD).cast("double").alias("senders"))
+        F.count_distinct("sender_id").cast("double").alias("senders"))
 
 
 MESSAGE_HISTORY_SQL = """

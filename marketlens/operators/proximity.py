@@ -11,6 +11,8 @@ filtered. Every pair within the radius meets exactly once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,13 @@ PAIR_COLUMNS = ["origin_user_id", "origin_location_id", "user_id", "professional
                 "location_id", "distance_km", "position"]
 
 
-def effective_radius(radius_km: float | None) -> float:
-    """A missing or zero radius means the default; a negative one matches nothing."""
-    if radius_km is None or radius_km == 0:
+def effective_radius(radius_km: float | str | None) -> float:
+    """A missing, zero or unreadable radius means the default; a negative one matches nothing."""
+    try:
+        radius = float(radius_km or 0)
+    except ValueError:
         return DEFAULT_RADIUS_KM
-    return float(radius_km)
+    return DEFAULT_RADIUS_KM if radius == 0 or math.isnan(radius) else radius
 
 
 def located_professionals(t: Tables) -> DataFrame:

@@ -160,6 +160,23 @@ def unparseable_schedules(t: Tables) -> DataFrame:
         F.col("id").alias("service_id"), "client_id", "service_date", "service_time")
 
 
+def booking_conflicts(t: Tables) -> DataFrame:
+    """Open bookings of one professional at the same date and time, which cannot all be kept.
+
+    Bookings whose time text is not a clock time are left out.  Ids are gathered
+    only for the slots that at least two bookings share.
+    """
+    bookings = (t.services.where(F.col("status").isin("pendiente", "aceptado"))
+                .select("id", "professional_id", "client_id",
+                        scheduled_at(F.col("service_date"), F.col("service_time")).alias("scheduled_at"))
+                .where(F.col("scheduled_at").isNotNull()))
+    slot = ["professional_id", "scheduled_at"]
+    shared = bookings.groupBy(slot).count().where(F.col("count") > 1).drop("count")
+    return bookings.join(shared, slot).groupBy(slot).agg(
+        F.count("*").alias("service_count"), F.count_distinct("client_id").alias("client_count"),
+        F.sort_array(F.collect_list("id")).alias("service_ids"))
+
+
 def daily_booking_counts(t: Tables) -> DataFrame:
     """Bookings per appointment day and status, distinct clients and booked value."""
     return t.services.groupBy("service_date", "status").agg(
@@ -378,3 +395,12 @@ SELECT u.id AS user_id,
   (SELECT count(*) FROM messages m WHERE m.sender_id = u.id) AS messages_sent
 FROM users u
 """
+
+BOOKING_CONFLICTS_SQL = r"""
+SELECT professional_id, scheduled_at, count(*) AS service_count, count(DISTINCT client_id) AS client_count,
+       list(id ORDER BY id) AS service_ids
+FROM (SELECT *, service_date + CAST(lpad(trim(service_time), 5, '0') AS TIME) AS scheduled_at FROM services
+      WHERE status IN ('pendiente', 'aceptado')
+        AND regexp_full_match(trim(service_time), '([01]?[0-9]|2[0-3]):[0-5][0-9]'))
+GROUP BY professional_id, scheduled_at HAVING count(*) > 1
+"""

@@ -137,6 +137,10 @@ def unparseable_schedules(spark: SparkSession, path: str) -> DataFrame:
     return services.unparseable_schedules(load_tables(spark, path))
 
 
+def booking_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return services.booking_conflicts(load_tables(spark, path))
+
+
 def daily_booking_counts(spark: SparkSession, path: str) -> DataFrame:
     return services.daily_booking_counts(load_tables(spark, path))
 

@@ -91,20 +91,26 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that fit a glob pattern, on the file system that holds them, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a completed write is already there.
+    """Write ``df`` below ``path`` unless a completed write is already there.
 
-    Spark's commit protocol writes ``_SUCCESS`` last, so a folder with that
-    marker holds a complete result (for instance from a micro-batch that is
-    being replayed after a restart) and is left as it is; nothing is deleted.
+    Every write goes to an attempt folder of its own, and Spark's commit protocol
+    writes ``_SUCCESS`` into it last.  Files of an interrupted write therefore
+    never mix with those of the write that replaces it; ``read_written`` leaves
+    them out.
     """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(path)
+    if not matching_paths(df.sparkSession, f"{path}/attempt=*/_SUCCESS"):
+        df.write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def read_written(spark: SparkSession, pattern: str) -> DataFrame:
+    """All rows that ``write_once`` completed below the paths that fit ``pattern``."""
+    done = matching_paths(spark, f"{pattern}/attempt=*/_SUCCESS")
+    return spark.read.parquet(*(p.removesuffix("/_SUCCESS") for p in done))

@@ -166,10 +166,12 @@ def test_onboarding_repeated_trade_fails_then_paypal_is_lower_cased(spark):
     t = bundle(spark, users=[user(1)], catalog=[{"id": 1, "kind": "trade", "name": "Pintor"},
                                                 {"id": 1, "kind": "specialty", "name": "A"}],
                requests=[req(1, "onboard", 1, trades=["Pintor", "Pintor"], payment_methods=["efectivo"], **base),
-                         req(2, "onboard", 1, trades=["Pintor"], payment_methods=["PayPal"], **base)])
+                         req(2, "onboard", 1, trades=["Pintor"], payment_methods=["PayPal"], **base),
+                         req(3, "onboard", 1, trades=["Pintor"], payment_methods=["shells"], **base),
+                         req(4, "onboard", 1, trades=["Nobody"], payment_methods=["PayPal"], **base)])
     change = professional_changes.onboard_professionals(t)
     reasons = {r.seq: r.reason for r in change.decided.collect()}
-    assert reasons == {1: "unknown_trade", 2: None}
+    assert reasons == {1: "unknown_trade", 2: None, 3: "already_professional", 4: "already_professional"}
     assert [r.method for r in change.outputs["pro_payment_methods"].collect()] == ["paypal"]
     u = change.outputs["users"].collect()[0]
     assert u.is_professional and u.professional_id is not None

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import position_within
-from marketlens.operators import catalog, messages
+from marketlens.operators import catalog, messages, proximity
 from marketlens.operators.professional_changes import cascade_delete
 from marketlens.sources import documents, ingest
 from marketlens.sources.tables import load_tables
@@ -22,12 +22,17 @@ def snap(request):
     return snapshot(request.param)
 
 
-def test_approx_distinct_senders_within_five_percent(spark, snap):
+def test_chat_senders_are_counted_exactly(spark, snap):
     t = load_tables(spark, snap)
     est = {r.service_id: r.senders for r in messages.approx_distinct_chat_senders(t).collect()}
     exact = {r.service_id: r.senders for r in messages.service_chat_activity(t).collect()}
-    assert est.keys() == exact.keys()
-    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    assert est == exact
+
+
+@pytest.mark.parametrize("radius, expected", [(None, 10), (0, 10), ("far", 10), ("", 10), (float("nan"), 10), ("2.5", 2.5),
+                                              (-1, -1)])
+def test_unreadable_radius_means_the_default(radius, expected):
+    assert proximity.effective_radius(radius) == expected
 
 
 def test_hourly_rate_quantiles_pick_ranked_rates(spark, snap):

@@ -30,6 +30,7 @@ CASES = [
     (reads.inactive_services, services.INACTIVE_SERVICES_SQL),
     (reads.professional_timeline, services.PROFESSIONAL_TIMELINE_SQL),
     (reads.service_details, services.SERVICE_DETAILS_SQL),
+    (reads.booking_conflicts, services.BOOKING_CONFLICTS_SQL),
     (reads.unparseable_schedules, services.UNPARSEABLE_SCHEDULES_SQL),
     (reads.daily_booking_counts, services.DAILY_BOOKING_COUNTS_SQL),
     (reads.professional_scorecard, services.PROFESSIONAL_SCORECARD_SQL),

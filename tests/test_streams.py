@@ -7,6 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from marketlens.operators.ratings import accepted_scores, merge_running_ratings
+from marketlens.plans.pipeline import (published_attempts, published_tables, replay,
+                                       start_request_log_stream)
+from marketlens.session import read_written, write_once
 from marketlens.sources.tables import load_tables
 from marketlens.streaming import jobs
 from tests.oracle import assert_same_rows
@@ -90,7 +93,6 @@ def test_message_stream_stores_all_and_enriches_known_senders(spark, sf001):
 
 def test_request_log_stream_resumes_batch_by_batch(spark, tiny):
     """Two files arriving across a restart equal replaying the two seq halves in turn."""
-    from marketlens.plans.pipeline import published_tables, replay, start_request_log_stream
 
     table = pq.read_table(os.path.join(tiny, "requests.parquet"))
     seqs = sorted(set(table.column("seq").to_pylist()))
@@ -108,11 +110,30 @@ def test_request_log_stream_resumes_batch_by_batch(spark, tiny):
     base = published_tables(spark, f"{work}/manual0")
     replay(spark, base.replace(requests=t.requests.where(f"seq > {mid}")), f"{work}/manual1")
     assert first.count() > 0
-    marker = spark.read.json(f"{work}/out/v1/_PUBLISHED").first()["folder"]
-    streamed, manual = published_tables(spark, marker), published_tables(spark, f"{work}/manual1")
+    (published,) = published_attempts(spark, f"{work}/out/v1")
+    streamed, manual = published_tables(spark, published), published_tables(spark, f"{work}/manual1")
     for name in ("users", "addresses", "services", "reviews", "favorites", "live_locations",
                  "professionals", "pro_locations"):
         got, want = streamed[name], manual[name]
         cols = [c for c in want.columns if c != "id"] if name in ("addresses", "live_locations") else want.columns
         assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
             sorted(map(tuple, want.select(*cols).collect()), key=repr), name
+
+
+def test_files_of_an_interrupted_write_do_not_count(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(10)
+    # Made-up remains of a write that was cut off before its commit ended.
+    rows.write.parquet(f"{folder}/batch=0/attempt=cut")
+    os.remove(f"{folder}/batch=0/attempt=cut/_SUCCESS")
+    for _ in range(2):
+        write_once(rows, f"{folder}/batch=0")
+    assert read_written(spark, f"{folder}/batch=*").count() == 10
+
+
+def test_only_replays_with_a_finished_manifest_count(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/v0/attempt-cut/_PUBLISHED")
+    assert published_attempts(spark, f"{folder}/v0") == []
+    spark.range(1).write.json(f"{folder}/v0/attempt-whole/_PUBLISHED")
+    assert [os.path.basename(p) for p in published_attempts(spark, f"{folder}/v*")] == ["attempt-whole"]
