@@ -28,6 +28,7 @@ from marketlens.llm.token_ids import WordTable, text_slices
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 KNOWN_PAIRS = 1_000_000
+KNOWN_WORDS = 1_000_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -56,7 +57,7 @@ class PieceModel:
                         else p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL
                         else b"" for p in proto.pieces]
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.table = WordTable(self.encode_words)
+        self.table = WordTable(self.encode_words, KNOWN_WORDS)
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-ranked neighbours are merged, leftmost first, until none can be."""

@@ -56,12 +56,13 @@ class WordTable:
     """Ids of words, kept between batches of one task.
 
     ``encode_words`` maps a list of distinct words to their flat ids and the
-    number of ids of each.  Beyond ``TABLE_WORDS`` words the table starts anew
+    number of ids of each.  Beyond ``capacity`` words the table starts anew
     from the words of the current batch; results do not depend on it.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 capacity: int = TABLE_WORDS):
+        self.encode_words, self.capacity = encode_words, capacity
         self.words = pa.array([], pa.string())
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -70,7 +71,7 @@ class WordTable:
         """Positions of distinct ``words`` in the table, new ones added."""
         at = pc.index_in(words, value_set=self.words)
         new = words.filter(pc.is_null(at))
-        if len(new) and len(self.words) + len(new) > TABLE_WORDS and len(self.words):
+        if len(new) and len(self.words) + len(new) > self.capacity and len(self.words):
             old = pc.drop_null(at).to_numpy().astype(np.int64)
             self.words = pc.drop_null(self.words.take(pa.array(old)))
             self.ids = self.ids[ranges(self.starts[old], self.lengths[old])]
