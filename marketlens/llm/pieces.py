@@ -27,8 +27,8 @@ from marketlens.llm.token_ids import WordTable, text_slices
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
-KNOWN_PAIRS = 1_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_PAIRS = 300_000
+KNOWN_WORDS = 400_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -144,6 +144,8 @@ class PieceModel:
             ends = np.concatenate([[0], np.cumsum(lengths)])
             ids.append(flat)
             counts.append(np.diff(ends[offsets - offsets[0]]))
+        # Workers live on after a task; what Arrow's pool holds ready would count against the executor.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(ids), np.concatenate(counts)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -165,7 +167,8 @@ def encoded(text: Column, model: str) -> Column:
         for batch in batches:
             flat, counts = encoder.encode(batch)
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(np.int32)))
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int32)))
+            del flat, counts, ends
 
     return run(text)
 
