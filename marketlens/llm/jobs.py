@@ -58,9 +58,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
     model = tokenizer_path("piece_bpe_32k.model")
-    encoded = _read(spark, folder, "documents").select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
-                          (pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    found = pieces.verified(F.col("text"), model).alias("found")
+    return (_read(spark, folder, "documents").select("doc_id", found)
+            .select("doc_id", F.size("found.ids").alias("n_tokens"), "found.ids", "found.lossless"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ merging the whole word gives.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from collections.abc import Iterator
 
@@ -51,7 +52,9 @@ class PieceModel:
         self.bytes = {int(p.piece[1:-1], 16): n for n, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
         if len(self.bytes) != 256:
             raise ValueError(f"{path} has no piece for every byte")
-        self.longest = max(map(len, self.pieces))
+        # Every ending of a piece, with the score of those that are pieces themselves.
+        self.endings: dict[str, float | None] = {piece[n:]: None for piece in self.pieces for n in range(len(piece))}
+        self.endings.update((piece, score) for piece, (_, score) in self.pieces.items())
         self.lowest = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
         self.surface = [bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE
                         else p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL
@@ -89,11 +92,7 @@ class PieceModel:
         previous = ""
         for place in order:
             word = MARK + words[place].replace(" ", MARK)
-            shared = 0
-            for a, b in zip(word, previous):
-                if a != b:
-                    break
-                shared += 1
+            shared = len(os.path.commonprefix((previous, word)))
             del forward[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 forward.append(self.step(word, end, forward))
@@ -104,20 +103,30 @@ class PieceModel:
 
     def step(self, word: str, end: int, forward: list[tuple[float, str, int]]) -> tuple[float, str, int]:
         """The best way to end a piece at ``end``; a character without a piece stands alone."""
-        best = None
-        for start in range(max(0, end - self.longest), end):
+        endings, start = self.endings, end - 1
+        piece = word[start:end]
+        if piece not in endings:
+            return forward[start][0] + self.lowest, piece, start
+        found = []
+        while piece in endings:
+            score = endings[piece]
+            if score is not None:
+                found.append((start, piece, score))
+            elif start == end - 1:
+                found.append((start, piece, self.lowest))
+            if not start:
+                break
+            start -= 1
             piece = word[start:end]
-            known = self.pieces.get(piece)
-            if known is None and start < end - 1:
-                continue
-            score, before, _ = forward[start]
-            score += known[1] if known else self.lowest
-            if (best is None or score > best[0]) and (not known or not self.merges or self.follows(before, piece)):
-                best = score, piece, start
-                if self.merges:
-                    break  # no other piece can end here
-        # Prefixes that merging never leaves at this point end nowhere.
-        return best or (-np.inf, "", end - 1)
+        best = (-np.inf, "", end - 1)  # stays where merging never leaves a piece that ends here
+        for start, piece, score in reversed(found):
+            total, before, _ = forward[start]
+            if total + score > best[0]:
+                if not self.merges or endings[piece] is None:
+                    best = total + score, piece, start
+                elif self.pairs.get((before, piece)) or self.follows(before, piece):
+                    return total + score, piece, start  # no other piece can end here
+        return best
 
     def path(self, forward: list[tuple[float, str, int]], end: int) -> list[int]:
         ids: list[int] = []
@@ -159,16 +168,33 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _id_lists(flat: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int32)))
+
+
 def encoded(text: Column, model: str) -> Column:
     """Piece ids of each whole text as an array; null texts count as empty and have none."""
     @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_model(model)
+        for batch in batches:
+            yield _id_lists(*encoder.encode(batch))
+
+    return run(text)
+
+
+def verified(text: Column, model: str) -> Column:
+    """Piece ids as of ``encoded``, and whether decoding them gives the text back: ``ids``, ``lossless``."""
+    @F.arrow_udf("ids array<int>, lossless boolean")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_model(model)
         for batch in batches:
             flat, counts = encoder.encode(batch)
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int32)))
-            del flat, counts, ends
+            ends = np.cumsum(counts)
+            same = [encoder.decode(flat[end - count:end]) == (text.as_py() or "")
+                    for text, count, end in zip(batch, counts.tolist(), ends.tolist())]
+            yield pa.StructArray.from_arrays([_id_lists(flat, counts), pa.array(same, pa.bool_())], ["ids", "lossless"])
 
     return run(text)
 

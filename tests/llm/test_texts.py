@@ -85,10 +85,12 @@ def test_piece_ids_equal_those_of_the_library_and_decode_to_the_text(documents):
     path = tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     found = documents.select("text", pieces.encoded(F.col("text"), path).alias("ids")).select(
-        "text", "ids", pieces.decoded(F.col("ids"), path).alias("back")).collect()
+        "text", "ids", pieces.decoded(F.col("ids"), path).alias("back"),
+        pieces.verified(F.col("text"), path).alias("verified")).collect()
     for row in found:
         assert row["ids"] == library.encode(row["text"] or "")
         assert row["back"] == (row["text"] or "").replace("▁", " ")
+        assert row["verified"].asDict() == {"ids": row["ids"], "lossless": row["back"] == (row["text"] or "")}
 
 
 def test_unigram_models_take_the_best_scored_path(tmp_path):
