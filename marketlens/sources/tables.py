@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.schemas import PRO_LOCATIONS, TABLES
+from marketlens.sources.schemas import EXTRA_TABLES, TABLES
 
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json"}
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one table of a snapshot folder with its declared schema."""
-    schema = TABLES.get(name) or {"pro_locations": PRO_LOCATIONS}[name]
+    schema = TABLES.get(name) or EXTRA_TABLES[name]
     location = f"{path.rstrip('/')}/{name}.{_EXTENSIONS[fmt]}"
     reader = spark.read.schema(schema)
     if fmt == "parquet":
@@ -34,7 +34,7 @@ def read_location(spark: SparkSession, name: str, location: str, fmt: str) -> Da
     """Read one stored table; text formats get the table's declared schema."""
     if fmt == "parquet":
         return spark.read.parquet(location)
-    schema = TABLES.get(name) or {"pro_locations": PRO_LOCATIONS}[name]
+    schema = TABLES.get(name) or EXTRA_TABLES[name]
     reader = spark.read.schema(schema)
     return reader.option("header", True).csv(location) if fmt == "csv" else reader.json(location)
 

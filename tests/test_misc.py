@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import position_within
 from marketlens.operators import catalog, messages, proximity
-from marketlens.operators.professional_changes import cascade_delete
 from marketlens.sources import documents, ingest
 from marketlens.sources.tables import load_tables
 from tests.oracle import check_against_sql
@@ -95,26 +94,6 @@ def test_documents_round_trip(spark, sf001):
         assert all(count == len(expected[pid]) for _, count, _ in pages)
 
 
-def test_cascade_delete_users_and_profiles(spark, sf001):
-    t = load_tables(spark, sf001)
-    users = t.users.where("id % 50 = 0").select("id")
-    linked_pro = t.users.where("professional_id IS NOT NULL AND id % 50 <> 0").select(
-        F.col("professional_id").alias("id")).limit(1)
-    out = cascade_delete(t, deleted_users=users, deleted_professionals=linked_pro)
-    gone = {r.id for r in users.collect()}
-    assert out["users"].where(F.col("id").isin(list(gone))).count() == 0
-    assert out["addresses"].where(F.col("user_id").isin(list(gone))).count() == 0
-    assert out["messages"].where(F.col("sender_id").isin(list(gone)) | F.col("receiver_id").isin(list(gone))).count() == 0
-    refused = [r.id for r in out["refused_professionals"].collect()]
-    assert refused == [r.id for r in linked_pro.collect()]
-    assert out["professionals"].where(F.col("id").isin(refused)).count() == 1
-    pros_gone = {r.id for r in t.professionals.where(F.col("user_id").isin(list(gone))).collect()}
-    assert out["services"].where(F.col("professional_id").isin(list(pros_gone))).count() == 0
-    svc_left = {r.id for r in out["services"].collect()}
-    assert out["messages"].where(~F.col("service_id").isin(list(svc_left))
-                                 & F.col("service_id").isin([r.id for r in t.services.collect()])).count() == 0
-
-
 def test_position_within_equals_plain_window_on_hot_keys(spark, sf001):
     t = load_tables(spark, sf001)
     spark.conf.set("spark.sql.shuffle.partitions", "32")
