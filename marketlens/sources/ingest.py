@@ -59,19 +59,27 @@ def check_table(df: DataFrame, table: str) -> DataFrame:
     j = distinct.join(variants, cond, "left").select(distinct["*"], variants["_variants"])
     flags = [F.when(F.coalesce(c, F.lit(False)), F.lit(rule)) for rule, c in row_rules(table)]
     flags.append(F.when(F.col("_variants").isNotNull(), F.lit("key_conflict")))
-    return j.withColumn("rules", F.array_compact(F.array(*flags))).drop("_variants")
+    rules = F.array_compact(F.array(*flags))
+    if "unread" in cols:
+        rules = F.concat(rules, F.transform("unread", lambda name: F.concat(F.lit("unreadable:"), name)))
+    return j.withColumn("rules", rules).drop("_variants", "unread")
 
 
 def ingest_snapshot(spark: SparkSession, path: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Check and publish every table; returns per-table counts read back from storage.
+    """Check and publish every table of an exported snapshot, see ``publish_checked``."""
+    return publish_checked(spark, {table: read_table(spark, path, table, fmt) for table in TABLES}, out)
+
+
+def publish_checked(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Check and publish ``tables``; returns per-table counts read back from storage.
 
     Each table is checked and written once, split by a ``status`` partition
     column: ``<out>/tables/<table>/status=clean`` is the snapshot and
     ``status=bad`` the quarantine (with the broken rules and the copy count).
     """
     stats = []
-    for table in TABLES:
-        checked = check_table(read_table(spark, path, table, fmt), table)
+    for table, rows in tables.items():
+        checked = check_table(rows, table)
         status = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("bad"))
         (checked.withColumns({"status": status, "table_name": F.lit(table)}).write.partitionBy("status")
          .parquet(f"{out}/tables/{table}"))
@@ -83,7 +91,7 @@ def ingest_snapshot(spark: SparkSession, path: str, out: str, fmt: str = "parque
             F.coalesce(F.sum(F.when(F.col("status") == "bad", F.col("_copies"))), F.lit(0)).cast("long")
             .alias("rows_bad")))
     reduce(DataFrame.unionByName, stats).coalesce(1).write.parquet(f"{out}/stats")
-    published = spark.createDataFrame([(t, f"{out}/tables/{t}/status=clean") for t in TABLES],
+    published = spark.createDataFrame([(t, f"{out}/tables/{t}/status=clean") for t in tables],
                                       "table_name string, location string")
     published.coalesce(1).write.json(f"{out}/_PUBLISHED")
     return spark.read.parquet(f"{out}/stats")

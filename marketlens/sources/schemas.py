@@ -108,7 +108,9 @@ TABLES: dict[str, T.StructType] = {
 # Tables that may lie beside a snapshot without being part of every export.
 DELETE_ORDERS = _schema(("id", L), ("ordered_at", TS), ("user_id", L), ("professional_id", L),
                         ("service_id", L), ("address_id", L))
-EXTRA_TABLES: dict[str, T.StructType] = {"pro_locations": PRO_LOCATIONS, "delete_orders": DELETE_ORDERS}
+SOURCE_EXPORT = _schema(("id", L), ("table_name", S), ("fields", T.ArrayType(S)))
+EXTRA_TABLES: dict[str, T.StructType] = {"pro_locations": PRO_LOCATIONS, "delete_orders": DELETE_ORDERS,
+                                            "source_export": SOURCE_EXPORT}
 
 # Key columns of each table: rows sharing a key must be identical copies.
 KEYS: dict[str, tuple[str, ...]] = {name: ("id",) for name in TABLES}

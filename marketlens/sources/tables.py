@@ -10,33 +10,49 @@ filters and column pruning down into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.sources.schemas import EXTRA_TABLES, TABLES
 
+_EMPTY = "\x00"
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json"}
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one table of a snapshot folder with its declared schema."""
-    schema = TABLES.get(name) or EXTRA_TABLES[name]
-    location = f"{path.rstrip('/')}/{name}.{_EXTENSIONS[fmt]}"
-    reader = spark.read.schema(schema)
-    if fmt == "parquet":
-        return reader.parquet(location)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(location)
-    if fmt == "json":
-        return reader.json(location)
-    raise ValueError(f"unsupported format {fmt!r}")
+def typed_rows(texts: DataFrame, schema: T.StructType, *others: str) -> DataFrame:
+    """Text columns converted to ``schema``, and ``unread``: the columns whose text does not fit their type.
+
+    Flags may be written as 0 and 1, lists as JSON.  A value that does not
+    convert is NULL.  Columns in ``others`` are passed on.
+    """
+    typed = {f.name: F.from_json(f.name, f.dataType) if isinstance(f.dataType, T.ArrayType)
+             else F.col(f.name).try_cast(f.dataType) for f in schema}
+    unread = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)) for name, value in typed.items()]
+    return texts.select(*[value.alias(name) for name, value in typed.items()],
+                        F.array_compact(F.array(*unread)).alias("unread"), *others)
 
 
 def read_location(spark: SparkSession, name: str, location: str, fmt: str) -> DataFrame:
-    """Read one stored table; text formats get the table's declared schema."""
+    """Read one stored table; text formats get its declared schema and ``unread``, see ``typed_rows``."""
     if fmt == "parquet":
         return spark.read.parquet(location)
     schema = TABLES.get(name) or EXTRA_TABLES[name]
-    reader = spark.read.schema(schema)
-    return reader.option("header", True).csv(location) if fmt == "csv" else reader.json(location)
+    if fmt not in _EXTENSIONS:
+        raise ValueError(f"unsupported format {fmt!r}")
+    reader = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+    if fmt == "json":
+        return typed_rows(reader.json(location), schema)
+    # Text may hold line breaks; "" is empty text, while nothing between two commas is NULL.
+    texts = reader.csv(location, header=True, multiLine=True, emptyValue=_EMPTY)
+    return typed_rows(texts.replace(_EMPTY, ""), schema)
+
+
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Scan one table of a snapshot folder with its declared schema."""
+    location = f"{path.rstrip('/')}/{name}.{_EXTENSIONS[fmt]}"
+    if fmt == "parquet":
+        return spark.read.schema(TABLES.get(name) or EXTRA_TABLES[name]).parquet(location)
+    return read_location(spark, name, location, fmt)
 
 
 class Tables:
@@ -67,7 +83,7 @@ class Tables:
         if frame is None:
             if self.path is None:
                 raise KeyError(name)
-            frame = read_table(self.spark, self.path, name, self.fmt)
+            frame = read_table(self.spark, self.path, name, self.fmt).drop("unread")
             self._frames[name] = frame
         return frame
 
@@ -94,7 +110,7 @@ class Tables:
 
     def stored(self, **locations: tuple[str, str]) -> "Tables":
         """A bundle where some tables are read from stored locations: name=(location, format)."""
-        frames = {name: read_location(self.spark, name, loc, fmt) for name, (loc, fmt) in locations.items()}
+        frames = {name: read_location(self.spark, name, loc, fmt).drop("unread") for name, (loc, fmt) in locations.items()}
         out = self.replace(**frames)
         out._origins = {**out._origins, **locations}
         return out
