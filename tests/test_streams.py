@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from marketlens.operators.ratings import accepted_scores, merge_running_ratings
-from marketlens.plans.pipeline import (published_attempts, published_tables, replay,
+from marketlens.plans.pipeline import (published_attempts, published_tables,
                                        start_request_log_stream)
 from marketlens.session import read_written, write_once
 from marketlens.sources.tables import load_tables
 from marketlens.streaming import jobs
 from tests.oracle import assert_same_rows
+from tests.whole_log import TABLES, after_log, comparable_rows
 
 
 def split_into_files(src: str, folder: str, parts: int, key: str) -> list[str]:
@@ -92,7 +93,7 @@ def test_message_stream_stores_all_and_enriches_known_senders(spark, sf001):
 
 
 def test_request_log_stream_resumes_batch_by_batch(spark, tiny):
-    """Two files arriving across a restart equal replaying the two seq halves in turn."""
+    """Two files arriving across a restart equal the whole log applied one request at a time."""
 
     table = pq.read_table(os.path.join(tiny, "requests.parquet"))
     seqs = sorted(set(table.column("seq").to_pylist()))
@@ -104,20 +105,11 @@ def test_request_log_stream_resumes_batch_by_batch(spark, tiny):
     for i, half in enumerate(halves):
         pq.write_table(half, os.path.join(src, f"part-{i}.parquet"))
         start_request_log_stream(spark, src, tiny, f"{work}/out", f"{work}/ck").awaitTermination()
-    # The same two batches, replayed by hand.
-    t = load_tables(spark, tiny)
-    first = replay(spark, t.replace(requests=t.requests.where(f"seq <= {mid}")), f"{work}/manual0")
-    base = published_tables(spark, f"{work}/manual0")
-    replay(spark, base.replace(requests=t.requests.where(f"seq > {mid}")), f"{work}/manual1")
-    assert first.count() > 0
     (published,) = published_attempts(spark, f"{work}/out/v1")
-    streamed, manual = published_tables(spark, published), published_tables(spark, f"{work}/manual1")
-    for name in ("users", "addresses", "services", "reviews", "favorites", "live_locations",
-                 "professionals", "pro_locations"):
-        got, want = streamed[name], manual[name]
-        cols = [c for c in want.columns if c != "id"] if name in ("addresses", "live_locations") else want.columns
-        assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
-            sorted(map(tuple, want.select(*cols).collect()), key=repr), name
+    streamed = published_tables(spark, published)
+    market, _ = after_log(tiny)
+    for name in TABLES:
+        assert comparable_rows(streamed[name]) == comparable_rows(market.t[name], streamed[name].columns), name
 
 
 def test_files_of_an_interrupted_write_do_not_count(spark):

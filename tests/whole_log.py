@@ -254,3 +254,10 @@ def after_log(path):
     log = {r["seq"]: r for r in load(path, "requests")}
     rejected = {seq for seq in sorted(log) if hasattr(Marketplace, log[seq]["kind"] or "") and not market.apply(log[seq])}
     return market, rejected
+
+
+def comparable_rows(rows, columns=None):
+    """Rows of a DataFrame or of the model as sorted tuples, floats rounded."""
+    if columns is None:
+        rows, columns = [r.asDict() for r in rows.collect()], rows.columns
+    return sorted((tuple(round(v, 9) if isinstance(v := r.get(c), float) else v for c in columns) for r in rows), key=repr)
