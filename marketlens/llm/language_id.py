@@ -150,16 +150,16 @@ def suffix_automaton(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
-    """Learn the languages of ``labelled`` from a bounded sample of its rows.
+    """Learn the languages of ``labelled`` from a bounded sample of its texts.
 
-    About ``SAMPLE_DOCUMENTS`` rows per language, none longer than
-    ``SAMPLE_LONGEST`` characters, are drawn by the hash of their text;
-    ``REFERENCE_CHARS`` of them make the reference.  Rows without text or label
-    teach nothing.
+    About ``SAMPLE_DOCUMENTS`` distinct texts per language, cut to
+    ``SAMPLE_LONGEST`` characters, are drawn by their hash, so copies of a text
+    take no other's place; ``REFERENCE_CHARS`` of them make the reference.  Rows
+    without text or label teach nothing.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where(
-        F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_LONGEST))
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    usable = labelled.select(F.substring(text, 1, SAMPLE_LONGEST).alias("text"), F.col(language).alias("lang")).where(
+        F.col("lang").isNotNull() & (F.length("text") > 0))
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return LanguageModel({})
     share = F.lit(0.0)

@@ -158,6 +158,15 @@ def test_languages_of_unseen_texts(spark, documents):
     assert documents.select(language_id.detect(nothing, F.col("text"))["lang_pred"]).distinct().collect()[0][0] == "und"
 
 
+def test_copies_and_long_texts_leave_no_language_out(spark):
+    few = spark.range(200).select(F.concat(F.lit(f"{ENGLISH} "), F.col("id")).alias("text"), F.lit("en").alias("lang"))
+    copies = spark.range(200_000).select(F.lit(ENGLISH).alias("text"), F.lit("en").alias("lang"))
+    long = spark.createDataFrame([(f"{SPANISH} " * 400, "es")], "text string, lang string")
+    model = language_id.fit(few.unionByName(copies).unionByName(long))
+    assert model.languages == ["en", "es"]
+    assert model.predict(["the old dog and the cat", "el viejo perro y la casa"])[0] == ["en", "es"]
+
+
 def test_automaton_accepts_exactly_the_substrings():
     codes = np.array([2, 3, 3, 2, 3, 2, 2, 4, 3])
     table = language_id.suffix_automaton(codes, 6)
