@@ -24,7 +24,6 @@ CELL_ROWS = 1000
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 32
 BLOCK_ROWS = 2048
-REACH = 0.5
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -40,7 +39,7 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nda
     return centroids
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.93, reach: float = REACH,
+def near_duplicates(vectors: DataFrame, threshold: float = 0.93, reach: float = 1.0,
                     block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``.
 
@@ -53,9 +52,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, reach: float =
 
     ``reach`` is the part of the largest possible distance between two linked
     vectors for which neighbouring cells are searched.  At 1 no link can be
-    missed, whatever the data; at 0.5 a link at the very threshold is missed
-    about once in ten thousand times where the difference of its vectors has no
-    preferred direction, and closer links less often still.
+    missed, whatever the data; less is cheaper and can miss links across cells.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(

@@ -49,6 +49,16 @@ def test_near_duplicate_vectors_equal_brute_force(table, cloud, monkeypatch, blo
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_links_across_cells_are_found_in_few_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 20)
+    points = np.random.default_rng(3).normal(size=(400, 3))
+    want = (cosines(points) >= 0.93).sum(axis=1) - 1
+    rows = spark.createDataFrame([(n, p.tolist(), 0) for n, p in enumerate(points)],
+                                 "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicates(rows).collect()}
+    assert [found[n] for n in range(len(points))] == want.tolist()
+
+
 def test_nearest_vectors_equal_brute_force(table, cloud):
     points, _ = cloud
     near = cosines(np.concatenate([points, points[:1]]))
