@@ -30,10 +30,18 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest id, or any where none has an id.
+
+    Rows are told apart by a number of their own, as ids may be missing or
+    repeated.  The numbered rows are written first, so that a number stays with its row.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
+                       run_folder(spark, "numbered"))
+    groups = simhash.near_duplicates(rows, words=4, distance=4, text="doc.text", key="row")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", order.alias("order")), "row")
+            .groupBy("component_id").agg(F.min("order")["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
