@@ -13,6 +13,7 @@ the cost per character does not depend on the length of a document.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
 
@@ -30,7 +31,9 @@ SAMPLE_LONGEST = 20_000
 PIECE = 256
 UNKNOWN = "und"
 NEW_PHRASE = 1 << 30
-CODE_POINTS = 0x3000
+LETTER_CODES = 62
+LEADING_CODES = 14
+SPELLED = 255
 
 
 class LanguageModel:
@@ -39,22 +42,32 @@ class LanguageModel:
     ``steps[state + code]`` holds the next state; where the reference has no
     such continuation, it holds the state after restarting with that character,
     marked with ``NEW_PHRASE``.
+
+    Every letter of the references has codes of its own: one code where all
+    letters fit, else the rarer ones are spelled with several, so that the table
+    stays narrow also for scripts with thousands of characters.
     """
 
     def __init__(self, references: dict[str, str]):
-        self.languages = sorted(references)
+        self.languages = sorted(x for x in references if any(map(str.isalpha, references[x])))
         letters: dict[str, int] = {}
         for text in references.values():
             for c in text.lower():
-                if c.isalpha() and ord(c) < CODE_POINTS:
+                if c.isalpha():
                     letters[c] = letters.get(c, 0) + 1
-        alphabet = sorted(letters, key=lambda c: (-letters[c], c))[:61]
-        self.width = len(alphabet) + 2
+        alphabet = sorted(letters, key=lambda c: (-letters[c], c))
+        self.width = min(len(alphabet), LETTER_CODES) + 2
         # Code 0: anything between words; 1: letters seen in no reference.
-        codes = [int(chr(i).isalpha()) for i in range(CODE_POINTS)]
-        for n, c in enumerate(alphabet):
-            codes[ord(c)] = n + 2
-        self.codes = np.array(codes + [1], np.uint8)
+        self.codes = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)], np.uint8)
+        spelled = {}
+        for c, spelling in zip(alphabet, spellings(len(alphabet))):
+            self.codes[ord(c)] = spelling[0] if len(spelling) == 1 else SPELLED
+            if len(spelling) > 1:
+                spelled[ord(c)] = spelling
+        self.spelled = np.array(sorted(spelled), np.uint32)
+        self.spelled_sizes = np.array([len(spelled[i]) for i in sorted(spelled)], np.int64)
+        longest = max(map(len, spelled.values()), default=0)
+        self.spellings = np.array([spelled[i] + [0] * (longest - len(spelled[i])) for i in sorted(spelled)], np.uint8)
         tables, self.roots, size = [], [], 0
         for language in self.languages:
             table = suffix_automaton(self.encode(references[language])[0][:REFERENCE_CHARS], self.width)
@@ -74,7 +87,7 @@ class LanguageModel:
         """Codes of all texts in a row, runs between words as one, and the length of each text."""
         joined = "\x00".join(texts).lower() + "\x00"
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = self.codes[np.minimum(points, CODE_POINTS)]
+        codes = self.codes[points]
         ends = np.flatnonzero(points == 0)
         if len(ends) != len(texts):
             return self.encode(*(t.replace("\x00", " ") for t in texts))
@@ -82,7 +95,22 @@ class LanguageModel:
         keep[1:] = (codes[1:] > 0) | (codes[:-1] > 0)
         keep[ends] = False
         totals = np.cumsum(keep)
-        return codes[keep], np.diff(totals[ends], prepend=0)
+        codes, lengths = codes[keep], np.diff(totals[ends], prepend=0)
+        at = np.flatnonzero(codes == SPELLED)
+        return self.spell(codes, lengths, at, points[keep][at]) if len(at) else (codes, lengths)
+
+    def spell(self, codes: np.ndarray, lengths: np.ndarray, at: np.ndarray,
+              points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``codes`` and ``lengths`` with the letters ``points`` at the places ``at`` spelled out."""
+        letter = np.searchsorted(self.spelled, points)
+        size = np.ones(len(codes), np.int64)
+        size[at] = self.spelled_sizes[letter]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        out = np.repeat(codes, size)
+        for n in range(self.spellings.shape[1]):
+            more = self.spelled_sizes[letter] > n
+            out[ends[at[more]] + n] = self.spellings[letter[more], n]
+        return out, np.diff(ends[np.cumsum(lengths)], prepend=0)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text (rows) needs in each language (columns), and letters of each text."""
@@ -119,6 +147,25 @@ class LanguageModel:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)
 
 
+def spellings(count: int) -> list[list[int]]:
+    """Codes (from 2 on) of ``count`` letters, the first ones shortest; none begins another.
+
+    If there are more letters than codes, some codes only lead and the others
+    only end a spelling.
+    """
+    if count <= LETTER_CODES:
+        return [[n + 2] for n in range(count)]
+    ending, found = LETTER_CODES - LEADING_CODES, []
+    for n in range(count):
+        n, last = divmod(n, ending)
+        spelling = [last + 2]
+        while n:
+            n, lead = divmod(n - 1, LEADING_CODES)
+            spelling.insert(0, lead + ending + 2)
+        found.append(spelling)
+    return found
+
+
 def suffix_automaton(codes: np.ndarray, width: int) -> np.ndarray:
     """Transitions (state x code, -1 where there is none) of the automaton of all substrings of ``codes``."""
     moves, link, longest, last = [[-1] * width], [-1], [0], 0

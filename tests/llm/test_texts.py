@@ -167,6 +167,24 @@ def test_copies_and_long_texts_leave_no_language_out(spark):
     assert model.predict(["the old dog and the cat", "el viejo perro y la casa"])[0] == ["en", "es"]
 
 
+def test_languages_of_all_scripts():
+    model = language_id.LanguageModel({
+        "en": ENGLISH, "es": SPANISH, "xx": "123 !",
+        "ru": "кошка сидела на коврике, а потом собака побежала через холм к старому дому у реки",
+        "el": "η γάτα κάθισε στο χαλί και μετά ο σκύλος έτρεξε πάνω από τον λόφο στο παλιό σπίτι",
+        "zh": "猫坐在垫子上，然后狗跑过山丘，来到河边的老房子。今天天气很好，我们去公园散步。",
+        "ja": "猫はマットの上に座り、それから犬は丘を越えて川のそばの古い家まで走りました。今日は天気がいいです。",
+        "ko": "고양이가 매트 위에 앉았고 개는 언덕을 넘어 강가의 오래된 집으로 달려갔습니다. 오늘은 날씨가 좋습니다."})
+    assert "xx" not in model.languages
+    texts = {"the old dog": "en", "el viejo perro": "es", "старая собака": "ru", "ο σκύλος στο σπίτι": "el",
+             "我们去河边的老房子": "zh", "犬は川のそばに座りました": "ja", "개는 강가의 집으로 달려갔습니다": "ko",
+             "🙂🎉 👍": "und", "１２３！？（４）": "und", "。、": "und"}
+    assert dict(zip(texts, model.predict(list(texts))[0])) == texts
+    spelled = [tuple(x) for x in language_id.spellings(20_000)]
+    assert len(set(spelled)) == 20_000 and max(map(max, spelled)) < 64
+    assert not {x[:n] for x in spelled for n in range(1, len(x))} & set(spelled)
+
+
 def test_automaton_accepts_exactly_the_substrings():
     codes = np.array([2, 3, 3, 2, 3, 2, 2, 4, 3])
     table = language_id.suffix_automaton(codes, 6)
