@@ -34,10 +34,12 @@ PATTERN = re.compile(r"""
   | (?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))
   | (?P<iban>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
   | (?P<secret>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)
-      |(?<=password=)[^\s"']{6,128}|(?<=token[ ]=[ ]")[^\s"']{16,128}(?="))
+      |(?i:password)["']?[ \t]*[=:][ \t]*["']?[^\s"']{6,128}
+      |(?i:token)["']?[ \t]*[=:][ \t]*["']?[^\s"']{16,128})
 """, re.VERBOSE)
+LABEL = re.compile(r"""(?i:password|token)["']?[ \t]*[=:][ \t]*["']?""")
 # Texts without any of these hold nothing that the pattern could find.
-HINT = r"""@|[0-9][0-9 .()/-]{5,}[0-9]|password=|token = "|A[KS]IA|[A-Z]{2}[0-9]{2}"""
+HINT = r"""@|[0-9][0-9 .()/-]{5,}[0-9]|(?i:password|token)["']?[ \t]*[=:]|A[KS]IA|[A-Z]{2}[0-9]{2}"""
 
 
 def permute(value: int, size: int, key: bytes, format_: str) -> int:
@@ -159,6 +161,11 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _secret(text: str, key: bytes) -> str:
+    """The label stays; a labelled value of another kind gets the pseudonym that it has elsewhere."""
+    if label := LABEL.match(text):
+        value = text[label.end():]
+        other = PATTERN.fullmatch(value)
+        return label[0] + (other and KINDS[other.lastgroup](value, key) or permute_characters(value, key, "secret"))
     head = 4 if text.startswith(("AKIA", "ASIA")) else 0
     return text[:head] + permute_characters(text[head:], key, "secret")
 

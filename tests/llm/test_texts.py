@@ -235,6 +235,14 @@ def test_pseudonyms_keep_format_and_links(documents):
     card = re.search(r"(?:\d{4} ){3}\d{4}(?= )", new)[0]
     assert pseudonyms.luhn(card.replace(" ", "")) == 0
     assert pseudonyms.pseudonymize("4111111111111111", key)[0] == card.replace(" ", "")
+    secret = "Zq8vXw2LmN4pRt6Y"
+    for form in ("password={}", "PASSWORD = {}", "Password: '{}'", '{{"password": "{}"}}', 'token = "{}"', 'TOKEN = "{}"',
+                 "token={}", "Token: '{}'"):
+        new, count = pseudonyms.pseudonymize(form.format(secret), key)
+        assert count == 1 and new == form.format(pseudonyms.permute_characters(secret, key, "secret"))
+        assert re.search(pseudonyms.HINT, form.format(secret))
+    assert pseudonyms.pseudonymize("PASSWORD=ana.b@mail.example.org", key)[0][9:] == \
+        pseudonyms.pseudonymize("ana.b@mail.example.org", key)[0]
     plain = "Version 2.0. of 1,000,000 copies; order 4111111111111112; 99.99.9999"
     assert pseudonyms.pseudonymize(plain, key) == (plain, 0)
     rows = documents.select("text", pseudonyms.pseudonymized(F.col("text"), "k").alias("new")).collect()
