@@ -4,11 +4,12 @@ Vectors are turned by a learned rotation and cut to one bit per dimension.  The
 code is split into substrings, each with an index of its values.  Two codes
 within a Hamming radius agree in some substring up to the radius divided by the
 number of substrings (the pigeonhole principle), so probing the near values of
-every substring retrieves all codes within the radius.  These are ranked by the
+every substring finds all codes within the radius.  These are ranked by the
 cosine of the original vectors.
 
 Queries and indexed vectors are dealt into blocks of bounded size, and each pair
-of blocks is searched on its own.
+of blocks is searched on its own.  The cosines of a pair of blocks are computed
+as one complete product; the codes decide which of them count, and save no work.
 """
 
 from __future__ import annotations
