@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (embedding_dedup, language_id, line_quality, nearest, packing, pieces, pseudonyms,
-                            simhash, token_store, url_filter)
+from marketlens.llm import (embedding_dedup, language_id, line_quality, nearest, packing, pieces, prefix_bpe,
+                            pseudonyms, simhash, token_store, url_filter, whitening)
 from marketlens.session import run_folder
 
 # (host, path, verdict): the crawl rules, of which the longest fitting one wins.
@@ -109,3 +109,19 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of up to 2048 tokens."""
     return packing.pack(_read(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=1, size=2048)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight widest directions of all, each scaled to variance one."""
+    vectors = _read(spark, folder, "embeddings").select(
+        "vec_id", whitening.on_grid(F.col("embedding"), steps=1024, offset=100_000).alias("embedding"))
+    return whitening.whitened(vectors, components=8)
+
+
+def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text that decoding them gives."""
+    found = prefix_bpe.round_trip(F.col("text"), tokenizer_path("byte_bpe_50k.json")).alias("found")
+    return _read(spark, folder, "documents").select("doc_id", found).select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"))
