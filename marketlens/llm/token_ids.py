@@ -97,14 +97,14 @@ class WordTable:
 
 
 class ByteBpe:
-    """Encodes batches of texts exactly as the tokenizer in ``path`` does, without special tokens."""
+    """Encodes batches of texts exactly as the tokenizer in ``path`` does, adding no special tokens to them."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks: dict[str, list[int]] = {}
         self.table = WordTable(self._encode_words)
 
@@ -158,11 +158,13 @@ class ByteBpe:
         texts = pc.fill_null(texts.cast(pa.string()), "")
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for part in text_slices(texts):
-            loose = pc.or_(pc.match_substring_regex(part, _LOOSE_SPACE),
-                           pc.equal(pc.binary_length(part), 0)).to_numpy(zero_copy_only=False)
+            loose = pc.or_(pc.match_substring_regex(part, _LOOSE_SPACE), pc.equal(pc.binary_length(part), 0))
+            for token in self.added:
+                loose = pc.or_(loose, pc.match_substring(part, token))
+            loose = loose.to_numpy(zero_copy_only=False)
             flat, lengths = self._by_words(part.filter(pa.array(~loose)))
             if loose.any():
-                # Texts with runs of white space are encoded whole, then put back in their places.
+                # Texts with runs of white space or added tokens are encoded whole, then put back in their places.
                 other, other_lengths = self._whole(part.filter(pa.array(loose)).to_pylist())
                 both = np.concatenate([lengths, other_lengths])
                 order = np.argsort(np.concatenate([np.flatnonzero(~loose), np.flatnonzero(loose)]))
