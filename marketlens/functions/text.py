@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 # Clock time H:MM or HH:MM, hour 0-23, minute 00-59.
-CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 
 
 def is_blank(c: Column) -> Column:

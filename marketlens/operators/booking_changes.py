@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import is_blank
 from marketlens.operators.changes import (Change, Pin, append_rows, earliest_by_seq, first_reason,
-                                          guarded_requests, is_blocked, keep, latest_by_seq,
+                                          guarded_requests, high_water, is_blocked, keep, latest_by_seq,
                                           unguarded_requests)
 from marketlens.operators.ratings import (merge_running_ratings, refresh_ratings_from_reviews,
                                           refresh_ratings_from_services)
@@ -57,7 +57,7 @@ def create_services(t: Tables, requests: DataFrame | None = None, pin: Pin = kee
         F.col("ts").alias("created_at"), "service_date", "service_time", "address_id", "notes",
         F.lit("pendiente").alias("status"), F.lit(True).alias("active"),
         F.lit(None).cast("double").alias("total_price"))
-    services = append_rows(t.services.select(*SERVICE_COLUMNS), booked)
+    services = append_rows(t.services.select(*SERVICE_COLUMNS), booked, high_water(t, "services"))
     return Change(decided, {"booked": booked, "services": services})
 
 
@@ -209,7 +209,7 @@ def create_reviews(t: Tables, requests: DataFrame | None = None, pin: Pin = keep
     added = decided.where(F.col("reason").isNull()).select(
         "seq", F.col("_resolved").alias("professional_id"), F.col("actor_id").alias("user_id"),
         "service_id", "rating", "comment", F.col("ts").alias("created_at"))
-    reviews = append_rows(t.reviews.select(*REVIEW_COLUMNS), added)
+    reviews = append_rows(t.reviews.select(*REVIEW_COLUMNS), added, high_water(t, "reviews"))
     professionals = refresh_ratings_from_reviews(t.professionals, reviews, added.select("professional_id"))
     return Change(decided, {"added": added, "reviews": reviews, "professionals": professionals})
 

@@ -76,33 +76,32 @@ def is_blocked() -> tuple[Column, str]:
     return (F.col("_blocked"), "blocked")
 
 
-def high_water(df: DataFrame, col: str = "id") -> Column:
-    """Largest id in use (0 for an empty table), as a scalar subquery.
+def high_water(t: Tables, table: str) -> Column:
+    """Highest id that ``table`` ever gave out (0 if none), as a scalar subquery.
 
     New ids are ``high_water + seq``: ``seq`` is unique and positive, so these
     ids are unique, increasing in request order and above every existing id.
-    The maximum is a partial aggregate evaluated once, inside the same plan.
+    Snapshots that jobs publish keep the mark, so ids of deleted rows count too.
     """
-    return df.agg(F.coalesce(F.max(col), F.lit(0).cast("long")).alias("_high_water")).scalar()
+    ids = t[table].select("id")
+    if "highest_ids" in t.names():
+        ids = ids.unionByName(t["highest_ids"].where(F.col("table_name") == table).select("id"))
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0).cast("long")).alias("_high_water")).scalar()
 
 
 def new_ids(base: Column) -> Column:
     return base + F.col("seq")
 
 
-def append_rows(table: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None,
-                id_col: str = "id", high_water_of: DataFrame | None = None) -> DataFrame:
+def append_rows(table: DataFrame, rows: DataFrame, mark: Column, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Insert sink: append accepted ``rows`` (with a ``seq`` column) to ``table``.
 
-    New ids are the high-water mark plus ``seq``; the mark is taken from
-    ``high_water_of`` (the table before any deletion in the same job, so freed
-    ids are not reused) or else from ``table``. ``defaults`` fill a column when
+    New ids are ``mark``, see ``high_water``, plus ``seq``. ``defaults`` fill a column when
     the row leaves it NULL or lacks it (the schema's DEFAULT clauses); every
     other missing column is NULL.
     """
     defaults = defaults or {}
-    mark = high_water(high_water_of if high_water_of is not None else table, id_col)
-    filled = rows.withColumn(id_col, new_ids(mark))
+    filled = rows.withColumn("id", new_ids(mark))
     out = []
     for field in table.schema.fields:
         name = field.name

@@ -19,12 +19,14 @@ from marketlens.operators import (account_changes, address_changes, booking_chan
                                   professional_changes, requests)
 from marketlens.operators.changes import Change
 from marketlens.session import materialize, run_folder
+from marketlens.sources.snapshots import (NUMBERED_TABLES, SNAPSHOT_TABLES, highest_ids, highest_of, open_snapshot,
+                                          publish)
 from marketlens.sources.tables import Tables, load_tables
 
 
 def publish_change(spark: SparkSession, t: Tables, op: Callable[..., Change],
                    folder: str) -> dict[str, DataFrame]:
-    """Run ``op`` on ``t`` and write ``decided``, ``rejects`` and every output under ``folder``.
+    """Run ``op`` on ``t``, write ``decided``, ``rejects`` and every output, and publish the next snapshot in ``folder``.
 
     Returns the outputs (and ``rejects``) read back from storage.
     """
@@ -34,6 +36,10 @@ def publish_change(spark: SparkSession, t: Tables, op: Callable[..., Change],
     for name, df in change.outputs.items():
         df.write.parquet(f"{folder}/{name}")
         written[name] = spark.read.parquet(f"{folder}/{name}")
+    tables = {name: (f"{folder}/{name}", "parquet") for name in change.outputs if name in SNAPSHOT_TABLES}
+    following, numbered = t.stored(**tables), [name for name in tables if name in NUMBERED_TABLES]
+    marks = highest_ids(t)
+    publish(following, folder, highest_of(marks, highest_ids(following, *numbered)) if numbered else marks)
     return written
 
 
@@ -46,7 +52,7 @@ def run_change(spark: SparkSession, path: str, job: str,
     default) and returns the ``output`` table read back.
     """
     folder = out_dir or run_folder(spark, job)
-    result = publish_change(spark, load_tables(spark, path), op, folder)[output]
+    result = publish_change(spark, open_snapshot(spark, path), op, folder)[output]
     return result.select(*columns) if columns else result
 
 

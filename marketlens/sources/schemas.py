@@ -109,8 +109,10 @@ TABLES: dict[str, T.StructType] = {
 DELETE_ORDERS = _schema(("id", L), ("ordered_at", TS), ("user_id", L), ("professional_id", L),
                         ("service_id", L), ("address_id", L))
 SOURCE_EXPORT = _schema(("id", L), ("table_name", S), ("fields", T.ArrayType(S)))
+# The highest id that each table ever gave out, kept by the jobs that write snapshots.
+HIGHEST_IDS = _schema(("table_name", S), ("id", L))
 EXTRA_TABLES: dict[str, T.StructType] = {"pro_locations": PRO_LOCATIONS, "delete_orders": DELETE_ORDERS,
-                                            "source_export": SOURCE_EXPORT}
+                                         "source_export": SOURCE_EXPORT, "highest_ids": HIGHEST_IDS}
 
 # Key columns of each table: rows sharing a key must be identical copies.
 KEYS: dict[str, tuple[str, ...]] = {name: ("id",) for name in TABLES}

@@ -32,11 +32,31 @@ def typed_rows(texts: DataFrame, schema: T.StructType, *others: str) -> DataFram
                         F.array_compact(F.array(*unread)).alias("unread"), *others)
 
 
-def read_location(spark: SparkSession, name: str, location: str, fmt: str) -> DataFrame:
-    """Read one stored table; text formats get its declared schema and ``unread``, see ``typed_rows``."""
+def _schema_of(name: str) -> T.StructType:
+    return TABLES.get(name) or EXTRA_TABLES[name]
+
+
+def key_of(name: str) -> str:
+    """The column that tells the rows of a table apart."""
+    return {"pro_locations": "professional_id", "highest_ids": "table_name"}.get(name, "id")
+
+
+def read_location(spark: SparkSession, name: str, location: str, fmt: str, *changes: str) -> DataFrame:
+    """Read one stored table; text formats get its declared schema and ``unread``, see ``typed_rows``.
+
+    ``changes`` are change files to lay over it, the oldest first: rows that replace those with the same key.
+    """
+    if changes:
+        table, key = read_location(spark, name, location, fmt), key_of(name)
+        for path in changes:
+            newer = spark.read.schema(T.StructType([
+                *_schema_of(name), T.StructField("_change", T.StringType())])).parquet(path)
+            rows = newer.where(F.col("_change") != "removed").drop("_change")
+            table = table.select(*rows.columns).join(newer.select(key), key, "left_anti").select(*rows.columns).unionByName(rows)
+        return table
+    schema = _schema_of(name)
     if fmt == "parquet":
-        return spark.read.parquet(location)
-    schema = TABLES.get(name) or EXTRA_TABLES[name]
+        return spark.read.schema(schema).parquet(location)
     if fmt not in _EXTENSIONS:
         raise ValueError(f"unsupported format {fmt!r}")
     reader = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
@@ -51,7 +71,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Scan one table of a snapshot folder with its declared schema."""
     location = f"{path.rstrip('/')}/{name}.{_EXTENSIONS[fmt]}"
     if fmt == "parquet":
-        return spark.read.schema(TABLES.get(name) or EXTRA_TABLES[name]).parquet(location)
+        return spark.read.schema(_schema_of(name)).parquet(location)
     return read_location(spark, name, location, fmt)
 
 
@@ -64,13 +84,13 @@ class Tables:
 
     def __init__(self, spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                  frames: dict[str, DataFrame] | None = None,
-                 origins: dict[str, tuple[str, str]] | None = None):
+                 origins: dict[str, tuple[str, ...]] | None = None):
         self.spark = spark
         self.path = path
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        # Where stored tables live: name -> (location, format).
-        self._origins: dict[str, tuple[str, str]] = dict(origins or {})
+        # Where stored tables live: name -> (location, format, change files).
+        self._origins: dict[str, tuple[str, ...]] = dict(origins or {})
         self._replaced: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -87,8 +107,8 @@ class Tables:
             self._frames[name] = frame
         return frame
 
-    def origin(self, name: str) -> tuple[str, str] | None:
-        """(location, format) of a table that is stored as is, or None if it was replaced in memory."""
+    def origin(self, name: str) -> tuple[str, ...] | None:
+        """(location, format, change files) of a table that is stored as is, or None if it was replaced in memory."""
         if name in self._origins:
             return self._origins[name]
         if self.path is not None and name not in self._replaced:
@@ -108,9 +128,9 @@ class Tables:
         out._replaced = self._replaced | set(frames)
         return out
 
-    def stored(self, **locations: tuple[str, str]) -> "Tables":
-        """A bundle where some tables are read from stored locations: name=(location, format)."""
-        frames = {name: read_location(self.spark, name, loc, fmt).drop("unread") for name, (loc, fmt) in locations.items()}
+    def stored(self, **locations: tuple[str, ...]) -> "Tables":
+        """A bundle where some tables are read from stored locations: name=(location, format, change files)."""
+        frames = {name: read_location(self.spark, name, *at).drop("unread") for name, at in locations.items()}
         out = self.replace(**frames)
         out._origins = {**out._origins, **locations}
         return out

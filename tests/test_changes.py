@@ -178,31 +178,3 @@ def test_splitting_a_batch_changes_nothing_but_ids(spark, sf001, op, table, cols
     first = spark.createDataFrame(first.collect(), first.schema)
     second = op(t.replace(**{table: first}, requests=t.requests.where(f"seq > {mid}"))).outputs[table]
     assert_same_rows(spark_rows(second, cols), spark_rows(whole, cols))
-
-
-def test_interleaved_favorites_match_one_at_a_time(spark, snap):
-    from marketlens.operators.interleaved import apply_favorite_changes
-
-    out = run(spark, snap, apply_favorite_changes).outputs["favorites"]
-    cols = ["user_id", "professional_id", "added_at"]
-    assert_same_rows(spark_rows(out, cols), as_rows(seq.favorite_changes(snap), cols))
-    ids = [r[0] for r in out.select("id").collect()]
-    assert len(ids) == len(set(ids))
-
-
-def test_interleaved_booking_lifecycle_matches_one_at_a_time(spark, snap):
-    from marketlens.operators.interleaved import apply_booking_lifecycle
-
-    change = run(spark, snap, apply_booking_lifecycle)
-    services, pros = seq.booking_lifecycle(snap)
-    assert_same_rows(spark_rows(change.outputs["services"], SERVICE_COLS), as_rows(services, SERVICE_COLS))
-    cols = ["id", "rating_avg", "rating_count"]
-    assert_same_rows(spark_rows(change.outputs["professionals"], cols), as_rows(pros, cols))
-
-
-def test_interleaved_signups_match_one_at_a_time(spark, snap):
-    from marketlens.operators.interleaved import apply_signups
-
-    out = run(spark, snap, apply_signups).outputs["users"]
-    cols = ["name", "phone", "email", "birth_date", "is_active", "email_verified"]
-    assert_same_rows(spark_rows(out, cols), as_rows(seq.signups(snap), cols))

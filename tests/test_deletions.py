@@ -7,6 +7,7 @@ from marketlens.operators.deletions import APPLY_DELETIONS_SQL, deletion_effects
 from marketlens.plans.pipeline import apply_deletions, publish_deletions
 from marketlens.session import run_folder
 from marketlens.sources.schemas import DELETE_ORDERS, PROFESSIONALS, USERS
+from marketlens.sources.snapshots import published_tables
 from marketlens.sources.tables import load_tables
 from tests.conftest import snapshot
 from tests.oracle import check_against_sql
@@ -21,8 +22,8 @@ def test_next_snapshot_has_no_reference_to_a_deleted_row(spark, tiny):
     t, folder = load_tables(spark, tiny), run_folder(spark, "test-deletions")
     effects = publish_deletions(spark, t, folder)
     deleted = effects.where("effect = 'deleted'")
-    after = {name: spark.read.parquet(f"{folder}/snapshot/{name}")
-             for (name,) in effects.select("table_name").distinct().collect()}
+    published = published_tables(spark, folder)
+    after = {name: published[name] for (name,) in effects.select("table_name").distinct().collect()}
     for name, rows in after.items():
         assert rows.columns == t[name].columns
         assert rows.count() == t[name].count() - deleted.where(F.col("table_name") == name).count()

@@ -9,6 +9,8 @@ import pytest
 
 from marketlens.operators import (account_changes, address_changes, booking_changes, directory,
                                   professional_changes, proximity, requests, reviews)
+from marketlens.plans.pipeline import replay
+from marketlens.session import run_folder
 from marketlens.sources import schemas as S
 from marketlens.sources.tables import Tables
 
@@ -240,11 +242,14 @@ def test_unknown_user_passes_block_filter(spark):
     assert kept == [2]
 
 
-def test_replay_judges_blocking_at_each_request(spark):
-    import tempfile
+def replayed(spark, t):
+    """The snapshot after ``t``'s requests, and the reason of each rejected one."""
+    folder = run_folder(spark, "test-replay")
+    after = replay(spark, t, folder)
+    return after, {r.seq: r.reason for r in spark.read.parquet(f"{folder}/rejects").collect()}
 
-    from marketlens.plans.pipeline import published_tables, replay
 
+def test_replay_judges_blocking_at_each_request(spark):
     # User 1 is blocked by an admin order at seq 10; user 2 starts blocked and is unblocked at seq 3.
     t = bundle(spark, users=[user(1), user(2, is_blocked=True)],
                requests=[req(3, "set_blocked", 99, user_id=2, block=False),
@@ -252,17 +257,13 @@ def test_replay_judges_blocking_at_each_request(spark):
                          req(5, "patch_profile", 1, name="uno"),
                          req(10, "set_blocked", 99, user_id=1, block=True),
                          req(15, "patch_profile", 1, name="otro")])
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/replay"
-    replay(spark, t, folder)
-    rejects = {r.seq: r.reason for r in spark.read.parquet(f"{folder}/rejects").collect()}
+    after, rejects = replayed(spark, t)
     assert rejects == {15: "blocked"}
-    names = {r.id: r.name for r in published_tables(spark, folder).users.collect()}
+    names = {r.id: r.name for r in after.users.collect()}
     assert names == {1: "uno", 2: "dos"}
 
 
 def test_interleaved_favorites(spark):
-    from marketlens.operators.interleaved import apply_favorite_changes
-
     t = bundle(spark, users=[user(1)], professionals=[{"id": 7, "user_id": 2}],
                favorites=[{"id": 3, "user_id": 1, "professional_id": 7, "added_at": T0}],
                requests=[req(1, "remove_favorite", 1, professional_id=7),
@@ -272,18 +273,14 @@ def test_interleaved_favorites(spark):
                          req(5, "remove_favorite", 1, professional_id=7),
                          req(6, "add_favorite", 1, professional_id=7),
                          req(7, "remove_favorite", 1, professional_id=8)])
-    change = apply_favorite_changes(t)
-    reasons = {r.seq: r.reason for r in change.decided.collect()}
-    assert reasons == {1: None, 2: None, 3: "already_favorite", 4: None, 5: "not_favorite", 6: None,
-                       7: "not_favorite"}
-    rows = change.outputs["favorites"].collect()
+    after, reasons = replayed(spark, t)
+    assert reasons == {3: "already_favorite", 5: "not_favorite", 7: "not_favorite"}
+    rows = after.favorites.collect()
     assert [(r.user_id, r.professional_id, r.added_at) for r in rows] == [(1, 7, T0 + dt.timedelta(seconds=6))]
     assert rows[0].id > 3
 
 
 def test_interleaved_booking_lifecycle(spark):
-    from marketlens.operators.interleaved import apply_booking_lifecycle
-
     t = bundle(spark, users=[user(1), user(2)],
                professionals=[{"id": 7, "user_id": 2, "rating_avg": 4.0, "rating_count": 2}],
                services=[_service()],
@@ -293,10 +290,9 @@ def test_interleaved_booking_lifecycle(spark):
                          req(4, "close_and_rate", 1, service_id=1, service_rating=4.0, professional_rating=5.0),
                          req(5, "close_and_rate", 1, service_id=1, service_rating=1.0, professional_rating=1.0),
                          req(6, "rate_service", 1, service_id=1, rating=2.0)])
-    change = apply_booking_lifecycle(t)
-    reasons = {r.seq: r.reason for r in change.decided.collect()}
-    assert reasons == {1: "not_completed", 2: None, 3: None, 4: None, 5: "not_active", 6: None}
-    s = change.outputs["services"].collect()[0]
+    after, reasons = replayed(spark, t)
+    assert reasons == {1: "not_completed", 5: "already_closed"}
+    s = after.services.collect()[0]
     assert (s.status, s.active, s.rating, s.total_price) == ("completado", False, 2.0, 10.0)
-    p = change.outputs["professionals"].collect()[0]
+    p = after.professionals.collect()[0]
     assert (p.rating_avg, p.rating_count) == (2.0, 1)

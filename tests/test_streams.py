@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from marketlens.operators.ratings import accepted_scores, merge_running_ratings
-from marketlens.plans.pipeline import (published_attempts, published_tables,
-                                       start_request_log_stream)
+from marketlens.plans.pipeline import published_attempts, start_request_log_stream
 from marketlens.session import read_written, write_once
+from marketlens.sources.snapshots import published_tables
 from marketlens.sources.tables import load_tables
 from marketlens.streaming import jobs
 from tests.oracle import assert_same_rows
