@@ -12,13 +12,13 @@ from marketlens.sources.tables import Tables
 
 def list_addresses(t: Tables) -> DataFrame:
     """Each user's addresses: primary first, then newest, with the creation time as text."""
-    a = t.addresses.withColumn("is_primary", F.coalesce("is_primary", F.lit(False)))
-    ranked = position_within(a, ["user_id"], [F.col("is_primary").desc(),
-                                              F.col("created_at").desc_nulls_last(),
-                                              F.col("id").desc()])
-    return ranked.select("user_id", F.col("id").alias("address_id"), "position", "title", "address",
-                         "lat", "lon", "country", "is_primary",
-                         F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_text"))
+    order = [F.coalesce("is_primary", F.lit(False)).desc(), F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    ranked = position_within(t.addresses.select("user_id", "id", "is_primary", "created_at"), ["user_id"], order)
+    # Texts join the positions by id, so that they are neither sorted nor checkpointed.
+    return t.addresses.join(ranked.select("id", "position"), "id").select(
+        "user_id", F.col("id").alias("address_id"), "position", "title", "address", "lat", "lon", "country",
+        F.coalesce("is_primary", F.lit(False)).alias("is_primary"),
+        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_text"))
 
 
 def multiple_primary_addresses(t: Tables) -> DataFrame:
@@ -35,11 +35,11 @@ def list_favorites(t: Tables) -> DataFrame:
     p = t.professionals.select(F.col("id").alias("professional_id"), F.col("user_id").alias("_pu"),
                                "description", "hourly_rate", "rating_avg")
     u = t.users.select(F.col("id").alias("_pu"), "name", "photo")
-    j = (f.join(p, "professional_id").join(u, "_pu")
-         .join(trade_lists(t), "professional_id", "left"))
-    ranked = position_within(j, ["user_id"], [F.col("added_at").desc_nulls_last(),
-                                              F.col("favorite_id").desc()])
-    return ranked.select("user_id", "professional_id", "favorite_id", "position", "added_at", "name",
+    known = p.join(u.select("_pu"), "_pu", "left_semi").select("professional_id")
+    ranked = position_within(f.join(known, "professional_id", "left_semi"), ["user_id"],
+                             [F.col("added_at").desc_nulls_last(), F.col("favorite_id").desc()])
+    profiles = p.join(u, "_pu").join(trade_lists(t), "professional_id", "left")
+    return ranked.join(profiles, "professional_id").select("user_id", "professional_id", "favorite_id", "position", "added_at", "name",
                          "photo", "description", "hourly_rate", "rating_avg",
                          F.coalesce("trades", F.array().cast("array<string>")).alias("trades"),
                          F.lit(True).alias("is_favorite"))

@@ -14,7 +14,6 @@ from marketlens.functions.ranking import position_within
 from marketlens.sources.tables import Tables
 
 
-
 def enrich_with_sender(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Messages from known senders with the sender's name and photo (inner join)."""
     u = users.select(F.col("id").alias("_sender"), F.col("name").alias("sender_name"),
@@ -24,10 +23,11 @@ def enrich_with_sender(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 def message_history(t: Tables) -> DataFrame:
     """Each booking's messages from known senders, oldest first (NULL times first)."""
-    m = enrich_with_sender(t.messages, t.users)
-    ranked = position_within(m, ["service_id"], [F.col("sent_at").asc_nulls_first(),
-                                                  F.col("id").asc()])
-    return ranked.select("service_id", F.col("id").alias("message_id"), "position", "sender_id",
+    known = t.messages.join(t.users.select(F.col("id").alias("sender_id")), "sender_id", "left_semi")
+    ranked = position_within(known.select("service_id", "id", "sent_at"), ["service_id"],
+                             [F.col("sent_at").asc_nulls_first(), F.col("id").asc()])
+    # Texts join the positions by id, so that they are neither sorted nor checkpointed.
+    return enrich_with_sender(t.messages.join(ranked.select("id", "position"), "id"), t.users).select("service_id", F.col("id").alias("message_id"), "position", "sender_id",
                          "sender_name", "sender_photo", "receiver_id", "body", "sent_at", "is_read")
 
 

@@ -42,9 +42,13 @@ def trade_rows_lists(t: Tables) -> DataFrame:
 
 def client_services(t: Tables) -> DataFrame:
     """Each existing user's bookings as a client, latest appointment first."""
-    clients = t.users.select(F.col("id").alias("client_id")).distinct()
-    s = t.services.join(clients, "client_id", "left_semi").withColumn(
-        "scheduled_at", scheduled_at(F.col("service_date"), F.col("service_time")))
+    clients = t.users.select(F.col("id").alias("client_id"))
+    at = scheduled_at(F.col("service_date"), F.col("service_time")).alias("scheduled_at")
+    # Only ids and times are ranked; names and texts join the ranked bookings.
+    ranked = position_within(
+        t.services.join(clients, "client_id", "left_semi").select("client_id", "id", at), ["client_id"],
+        [F.col("scheduled_at").desc_nulls_last(), F.col("id").desc()])
+    s = t.services.join(ranked.select("id", "position", "scheduled_at"), "id")
     addr = t.addresses.select(F.col("id").alias("address_id"), F.col("title").alias("address_title"),
                               "address", F.col("lat").alias("address_lat"),
                               F.col("lon").alias("address_lon"))
@@ -57,9 +61,7 @@ def client_services(t: Tables) -> DataFrame:
         "trades": F.when(F.col("_pname").isNull(), _empty_names())
                    .otherwise(F.coalesce("trades", _empty_names())),
     })
-    ranked = position_within(j, ["client_id"], [F.col("scheduled_at").desc_nulls_last(),
-                                                 F.col("id").desc()])
-    return ranked.select("client_id", F.col("id").alias("service_id"), "position", "scheduled_at",
+    return j.select("client_id", F.col("id").alias("service_id"), "position", "scheduled_at",
                          "service_date", "service_time", "status", "active", "total_price",
                          "rating", "rating_comment", "notes", "address_id", "address_title",
                          "address", "address_lat", "address_lon", "professional_id",
@@ -79,32 +81,26 @@ def inactive_services(t: Tables) -> DataFrame:
 
 def professional_timeline(t: Tables) -> DataFrame:
     """Per professional: bookings provided and bookings made as a client, in one list."""
-    s = t.services.withColumn("scheduled_at", scheduled_at(F.col("service_date"), F.col("service_time")))
-    pros = t.professionals.select(F.col("id").alias("_p"), F.col("user_id").alias("_p_user"))
-    users = t.users.select(F.col("id").alias("_cu"), F.col("name").alias("counterpart_name"),
+    booking = t.services.select("id", "client_id", "professional_id", scheduled_at(
+        F.col("service_date"), F.col("service_time")).alias("scheduled_at"))
+    pros = t.professionals.select(F.col("id").alias("professional_id"), F.col("user_id").alias("_pro_user"))
+    provided = booking.join(pros, "professional_id").select(
+        F.col("professional_id").alias("owner"), "id", "scheduled_at", F.lit("proveedor").alias("role"),
+        F.lit(0).alias("_role_order"), F.col("client_id").alias("counterpart_id"))
+    owners = pros.select(F.col("professional_id").alias("owner"), F.col("_pro_user").alias("client_id"))
+    booked = booking.join(owners, "client_id").join(pros, "professional_id", "left").select(
+        "owner", "id", "scheduled_at", F.lit("cliente").alias("role"), F.lit(1).alias("_role_order"),
+        F.col("_pro_user").alias("counterpart_id"))
+    # Only ids and times are ranked; names and texts join the ranked bookings.
+    ranked = position_within(provided.unionByName(booked), ["owner"], [
+        F.col("scheduled_at").desc_nulls_last(), F.col("_role_order").asc(), F.col("id").desc()])
+    users = t.users.select(F.col("id").alias("counterpart_id"), F.col("name").alias("counterpart_name"),
                            F.col("photo").alias("counterpart_photo"))
     addr = t.addresses.select(F.col("id").alias("address_id"), F.col("address").alias("_addr"))
-    lists = trade_lists(t)
-    svc_pro_user = t.professionals.select(F.col("id").alias("professional_id"),
-                                          F.col("user_id").alias("_svc_pro_user"))
-
-    base = (s.join(addr, "address_id", "left").join(lists, "professional_id", "left")
-            .join(svc_pro_user, "professional_id", "left"))
-    provided = (base.join(pros.select("_p"), base.professional_id == F.col("_p"))
-                .select(F.col("_p").alias("owner"), "*", F.lit("proveedor").alias("role"),
-                        F.col("client_id").alias("counterpart_id")).drop("_p"))
-    booked = (base.join(pros, base.client_id == pros._p_user)
-              .select(F.col("_p").alias("owner"), "*", F.lit("cliente").alias("role"),
-                      F.col("_svc_pro_user").alias("counterpart_id")).drop("_p", "_p_user"))
-    rows = provided.unionByName(booked)
-    rows = rows.join(users, rows.counterpart_id == users._cu, "left")
-    rows = rows.withColumns({
-        "address": F.coalesce("_addr", F.lit(NO_ADDRESS)),
-        "trades": F.coalesce("trades", _empty_names()),
-        "_role_order": F.when(F.col("role") == "proveedor", 0).otherwise(1),
-    })
-    ranked = position_within(rows, ["owner"], [F.col("scheduled_at").desc_nulls_last(),
-                                               F.col("_role_order").asc(), F.col("id").desc()])
+    details = (t.services.select("id", "professional_id", "address_id", "status", "active", "total_price", "rating")
+               .join(addr, "address_id", "left").join(trade_lists(t), "professional_id", "left").drop("professional_id"))
+    ranked = (ranked.join(details, "id").join(users, "counterpart_id", "left")
+              .withColumns({"address": F.coalesce("_addr", F.lit(NO_ADDRESS)), "trades": F.coalesce("trades", _empty_names())}))
     return ranked.select(F.col("owner").alias("professional_id"), F.col("id").alias("service_id"),
                          "role", "position", "scheduled_at", "status", "active", "total_price",
                          "rating", "counterpart_id", "counterpart_name", "counterpart_photo",

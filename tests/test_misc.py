@@ -74,23 +74,24 @@ def test_ingest_counts_match_sql(spark, snap):
     assert clean.count() == clean.select("seq").distinct().count()
 
 
-def test_documents_round_trip(spark, sf001):
+@pytest.mark.parametrize("kind", documents.DOCUMENTS)
+def test_documents_round_trip(spark, sf001, kind):
     t = load_tables(spark, sf001)
-    docs = documents.professional_review_documents(t.reviews, t.users, page_size=7).collect()
+    key, rows = {"professional": ("professional_id", t.reviews), "author": ("user_id", t.reviews),
+                 "client": ("client_id", t.services.where("active = false"))}[kind]
     items = {}
-    for d in docs:
+    for d in documents.DOCUMENTS[kind](t, page_size=7).collect():
         body = json.loads(d.document)
         assert len(body["items"]) <= 7
-        items.setdefault(body["professional_id"], []).append((body["page"], body["count"], body["items"]))
-    w = Window.partitionBy("professional_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
+        items.setdefault(body[key], []).append((body["page"], body["count"], body["items"]))
+    order = [F.col("id")] if kind == "client" else [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
     expected = {}
-    for r in t.reviews.withColumn("rn", F.row_number().over(w)).orderBy("professional_id", "rn").collect():
-        expected.setdefault(r.professional_id, []).append(r.id)
+    for r in rows.orderBy(key, *order).collect():
+        expected.setdefault(r[key], []).append(r.id)
     assert items.keys() == expected.keys()
     for pid, pages in items.items():
-        pages.sort()
-        ids = [it["id"] for _, _, page in pages for it in page]
-        assert ids == expected[pid]
+        pages.sort(key=lambda page: page[0])
+        assert [it["id"] for _, _, page in pages for it in page] == expected[pid]
         assert all(count == len(expected[pid]) for _, count, _ in pages)
 
 
