@@ -23,6 +23,11 @@ def is_email(c: Column) -> Column:
     return F.coalesce(c.rlike(EMAIL_PATTERN), F.lit(False))
 
 
+def comparable_email(c: Column) -> Column:
+    """The email in lower case without surrounding white space."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
 def scheduled_at(service_date: Column, service_time: Column) -> Column:
     """Appointment instant from the date and a free-text clock time.
 

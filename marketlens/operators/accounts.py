@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import comparable_email
 from marketlens.sources.tables import Tables
 
 
@@ -51,9 +52,8 @@ def kyc_status(t: Tables) -> DataFrame:
 
 def email_case_collisions(t: Tables) -> DataFrame:
     """Emails equal once surrounding white space and case are ignored, held by 2+ accounts."""
-    key = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
     return (t.users.where(F.col("email").isNotNull())
-            .groupBy(key.alias("email_key"))
+            .groupBy(comparable_email(F.col("email")).alias("email_key"))
             .agg(F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_list("id")).alias("user_ids"))
             .where(F.col("accounts") >= 2))
 

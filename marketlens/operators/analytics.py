@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import running_within
@@ -72,6 +74,43 @@ def review_response_times(t: Tables) -> DataFrame:
         .alias("median_response_hours"))
 
 
+def user_retention(t: Tables) -> DataFrame:
+    """Users of each month of registration that are still active in each later month.
+
+    Active means a booking, review, favorite or message of one's own; only distinct users and months are shuffled.
+    """
+    def month(at: str) -> Column:
+        return (F.year(at) * 12 + F.month(at)).alias("month")
+
+    cohorts = t.users.where("registered_at is not null").select(
+        F.col("id").alias("user_id"), F.trunc(F.col("registered_at").cast("date"), "month").alias("cohort_month"))
+    active = reduce(DataFrame.unionByName, [
+        t[table].where(F.col(at).isNotNull()).select(F.col(who).alias("user_id"), month(at)) for table, who, at in (
+            ("services", "client_id", "created_at"), ("reviews", "user_id", "created_at"),
+            ("favorites", "user_id", "added_at"), ("messages", "sender_id", "sent_at"))]).distinct()
+    later = active.join(cohorts, "user_id").withColumn("months_since", F.col("month") - month("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return (later.where("months_since >= 0").groupBy("cohort_month", "months_since")
+            .agg(F.count("*").alias("active_users")).join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "active_users"))
+
+
+USER_RETENTION_SQL = """
+WITH active AS (
+    SELECT client_id AS id, created_at AS happened FROM services UNION ALL SELECT user_id, created_at FROM reviews
+    UNION ALL SELECT user_id, added_at FROM favorites UNION ALL SELECT sender_id, sent_at FROM messages
+), cohorts AS (
+    SELECT id, date_trunc('month', registered_at)::DATE AS cohort_month FROM users WHERE registered_at IS NOT NULL
+), sizes AS (
+    SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
+)
+SELECT cohort_month, date_diff('month', cohort_month, date_trunc('month', happened)::DATE)::INT AS months_since, cohort_size,
+       count(DISTINCT id) AS active_users
+FROM active JOIN cohorts USING (id) JOIN sizes USING (cohort_month)
+WHERE happened IS NOT NULL AND date_trunc('month', happened) >= cohort_month
+GROUP BY ALL
+"""
+
 BOOKING_FUNNEL_SQL = """
 SELECT CAST(date_trunc('month', s.service_date) AS DATE) AS month, count(*) AS bookings,
        count(*) FILTER (WHERE s.status IN ('aceptado', 'completado')) AS accepted,

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import cube_cell, distance_from_terms, neighbour_cells, trig_columns
+from marketlens.functions.text import scheduled_at
 from marketlens.operators.directory import professionals_with_trade
 from marketlens.sources.tables import Tables
 
@@ -55,8 +56,8 @@ def origins(t: Tables) -> DataFrame:
         F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
 
 
-def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """All (origin, target) pairs within ``radius_km``, with the distance.
+def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float, *same: str) -> DataFrame:
+    """All (origin, target) pairs within ``radius_km`` that agree in the columns ``same``, with the distance.
 
     The trigonometric terms of each point are computed once per row before the
     join, so each candidate pair costs one cosine and one arc cosine. The
@@ -76,8 +77,8 @@ def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float) -
           .withColumn("_n", F.explode(neighbour_cells(cube_cell(F.col("lat"), F.col("lon"), side))))
           .select("*", F.col("_n.cx").alias("cx"), F.col("_n.cy").alias("cy"),
                   F.col("_n.cz").alias("cz")).drop("_n")
-          .repartition(parts, "cx", "cy", "cz"))
-    joined = o.join(tg, ["cx", "cy", "cz"])
+          .repartition(parts, "cx", "cy", "cz", *same))
+    joined = o.join(tg, ["cx", "cy", "cz", *same])
     return (joined.withColumn("distance_km", distance_from_terms("_o", "_t"))
             .where(F.col("distance_km") <= F.lit(radius_km))
             .drop("cx", "cy", "cz", "_o_sin", "_o_cos", "_o_lam", "_t_sin", "_t_cos", "_t_lam"))
@@ -89,8 +90,6 @@ def _rank_key() -> Column:
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     # Targets per searcher are bounded by local density, so a plain window is safe.
     w = Window.partitionBy("origin_location_id").orderBy(
         _rank_key(), F.col("professional_id"), F.col("location_id"))
@@ -133,6 +132,53 @@ def nearby_professional_counts(t: Tables, radius_km: float | None = DEFAULT_RADI
                     F.coalesce("professionals", F.lit(0).cast("long")).alias("professionals")))
 
 
+def replacement_professionals(t: Tables, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """For each rejected booking, free professionals of the same trade near its address, nearest first."""
+    booked = t.services.select("id", "client_id", "professional_id", "address_id", "status", scheduled_at(
+        F.col("service_date"), F.col("service_time")).alias("scheduled_at")).where("scheduled_at is not null")
+    trades = t.pro_skills.where("kind = 'trade'").select("professional_id", "catalog_id").distinct()
+    places = t.addresses.select(F.col("id").alias("address_id"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
+    wanted = (booked.where("status = 'rechazado'").join(places, "address_id").join(trades, "professional_id")
+              .select(F.col("id").alias("service_id"), "client_id", F.col("professional_id").alias("rejected_by"),
+                      "scheduled_at", "catalog_id", "o_lat", "o_lon"))
+    owners = t.professionals.select(F.col("id").alias("professional_id"), F.col("user_id").alias("owner"))
+    offered = (t.pro_locations.where("lat is not null and lon is not null").select("professional_id", "lat", "lon")
+               .join(owners, "professional_id").join(trades, "professional_id"))
+    busy = booked.where("status in ('pendiente', 'aceptado')").select("professional_id", "scheduled_at")
+    pairs = (pairs_within(wanted, offered, radius_km, "catalog_id")
+             .where("professional_id <> rejected_by and not (owner <=> client_id)")
+             .select("service_id", "professional_id", "scheduled_at", "distance_km")
+             .dropDuplicates(["service_id", "professional_id"])  # met once for each trade that both have
+             .join(busy, ["professional_id", "scheduled_at"], "left_anti"))
+    nearest = Window.partitionBy("service_id").orderBy(_rank_key(), "professional_id")
+    return pairs.withColumn("position", F.row_number().over(nearest)).select(
+        "service_id", "professional_id", "scheduled_at", "distance_km", "position")
+
+
+REPLACEMENT_PROFESSIONALS_SQL = """
+WITH s AS (
+    SELECT *, service_date + CAST(trim(service_time) || ':00' AS TIME) AS scheduled_at
+    FROM services WHERE regexp_full_match(trim(service_time), '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+), skills AS (
+    SELECT professional_id, catalog_id FROM pro_skills WHERE kind = 'trade'
+), pairs AS (
+    SELECT DISTINCT s.id AS service_id, p.id AS professional_id, s.scheduled_at,
+           6371 * acos(least(1, greatest(-1, cos(radians(a.lat)) * cos(radians(l.lat)) * cos(radians(l.lon) - radians(a.lon))
+               + sin(radians(a.lat)) * sin(radians(l.lat))))) AS distance_km
+    FROM s JOIN addresses a ON a.id = s.address_id JOIN skills x ON x.professional_id = s.professional_id
+         JOIN skills y ON y.catalog_id = x.catalog_id JOIN professionals p ON p.id = y.professional_id
+         JOIN pro_locations l ON l.professional_id = p.id
+    WHERE s.status = 'rechazado' AND p.id <> s.professional_id AND p.user_id IS DISTINCT FROM s.client_id
+      AND abs(a.lat - l.lat) < 1
+      AND NOT EXISTS (SELECT 1 FROM s b WHERE b.professional_id = p.id AND b.scheduled_at = s.scheduled_at
+                      AND b.status IN ('pendiente', 'aceptado'))
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY service_id ORDER BY
+    CASE WHEN distance_km < 0.001 THEN 0 ELSE distance_km END, professional_id) AS INT) AS position
+FROM pairs WHERE distance_km <= 10
+"""
+
+
 _DIST_SQL = """6371 * acos(greatest(-1.0, least(1.0,
     cos(radians(o.lat)) * cos(radians(t.lat)) * cos(radians(t.lon) - radians(o.lon))
     + sin(radians(o.lat)) * sin(radians(t.lat)))))"""

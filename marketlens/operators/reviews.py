@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.ranking import position_within
+from marketlens.functions.ranking import position_within, running_within
 from marketlens.sources.tables import Tables
 
 
@@ -120,6 +120,33 @@ def duplicate_reviews(t: Tables) -> DataFrame:
             .where(F.col("reviews") >= 2))
 
 
+def verified_reviews(t: Tables) -> DataFrame:
+    """Every review with the latest completed booking that its author had with the professional beforehand.
+
+    Bookings and reviews of a pair of people are laid out in time, so that each review finds the last
+    booking before it without meeting all others.
+    """
+    pair = ["user_id", "professional_id"]
+    done = t.services.where("status = 'completado' and finished_at is not null").select(
+        F.col("client_id").alias("user_id"), "professional_id", F.col("finished_at").alias("at"), F.lit(0).alias("step"), "id")
+    written = t.reviews.where("created_at is not null").select(*pair, F.col("created_at").alias("at"), F.lit(1).alias("step"), "id")
+    known = done.join(written.select(*pair), pair, "left_semi").unionByName(written)
+    backed = running_within(known, pair, [F.col("at").asc(), F.col("step").asc(), F.col("id").asc()],
+                            lasts_before={"backing_service_id": F.when(F.col("step") == 0, F.col("id"))})
+    backed = backed.where("step = 1").select("id", "backing_service_id")
+    return t.reviews.select("id", *pair, "rating").join(backed, "id", "left").select(
+        F.col("id").alias("review_id"), "professional_id", "user_id", "rating",
+        F.col("backing_service_id").isNotNull().alias("verified"), "backing_service_id")
+
+
+VERIFIED_REVIEWS_SQL = """
+SELECT r.id AS review_id, r.professional_id, r.user_id, r.rating, count(s.id) > 0 AS verified,
+       arg_max(s.id, (s.finished_at, s.id)) AS backing_service_id
+FROM reviews r LEFT JOIN services s ON s.client_id = r.user_id AND s.professional_id = r.professional_id
+     AND s.status = 'completado' AND s.finished_at <= r.created_at
+GROUP BY r.id, r.professional_id, r.user_id, r.rating
+"""
+
 REVIEW_STATS_SQL = """
 SELECT p.id AS professional_id, coalesce(avg(r.rating), 0) AS rating_avg,
        count(r.id) AS rating_count

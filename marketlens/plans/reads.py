@@ -219,3 +219,15 @@ def review_response_times(spark: SparkSession, path: str) -> DataFrame:
 
 def address_usage(spark: SparkSession, path: str) -> DataFrame:
     return analytics.address_usage(load_tables(spark, path))
+
+
+def user_retention(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.user_retention(load_tables(spark, path))
+
+
+def verified_reviews(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.verified_reviews(load_tables(spark, path))
+
+
+def replacement_professionals(spark: SparkSession, path: str) -> DataFrame:
+    return proximity.replacement_professionals(load_tables(spark, path))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = ["catalog", "users", "professionals", "pro_skills", "pro_payment_methods",
                "live_locations", "addresses", "services", "reviews", "favorites", "messages",
-               "requests", "delete_orders"]
+               "requests", "delete_orders", "pro_locations"]
 
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlens.operators import (accounts, addresses, catalog, messages, proximity, quality,
+from marketlens.operators import (accounts, addresses, analytics, catalog, messages, proximity, quality,
                                   ratings, requests, reviews, services)
 from marketlens.plans import changes, reads
 from tests.oracle import check_against_sql
@@ -49,6 +49,9 @@ CASES = [
     (reads.refresh_ratings_from_reviews, ratings.REFRESH_RATINGS_FROM_REVIEWS_SQL),
     (reads.refresh_ratings_from_services, ratings.REFRESH_RATINGS_FROM_SERVICES_SQL),
     (reads.merge_running_ratings, ratings.MERGE_RUNNING_RATINGS_SQL),
+    (reads.user_retention, analytics.USER_RETENTION_SQL),
+    (reads.verified_reviews, reviews.VERIFIED_REVIEWS_SQL),
+    (reads.replacement_professionals, proximity.REPLACEMENT_PROFESSIONALS_SQL),
 ]
 
 
