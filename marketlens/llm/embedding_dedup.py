@@ -2,7 +2,8 @@
 
 Vectors are assigned to the nearest of a bounded number of unit centroids.
 Every pair meets in exactly one place: a vector goes to its own cell, and as a
-guest to those later cells in which a near vector of its may lie.  Cells are cut
+guest to those later cells in which a near vector of its may lie.  How many cells
+there are is weighed on a sample: more of them save products but copy vectors more often.  Cells are cut
 into blocks, so that no task holds more than two blocks however full a cell is,
 and a block returns counts and a spanning forest of its links, never all pairs.
 """
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, link_forest
-from marketlens.llm.vectors import sample_vectors, unit_vectors
+from marketlens.llm.vectors import common_size, sample_vectors, unit_vectors
 from marketlens.session import checkpointed
 
 CELL_ROWS = 1000
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 32
 BLOCK_ROWS = 2048
+COPY_COST = 400  # products that take as long as handing a vector to one more cell
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -39,6 +41,30 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nda
     return centroids
 
 
+def cells_to_visit(units: np.ndarray, centers: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest cell of each vector, and in which cells it must be compared: this one and later ones in reach."""
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centers @ centers.T))
+    near, rows = units @ centers.T, np.arange(len(units))
+    home = near.argmax(axis=1)
+    visits = (near[rows, home][:, None] - near <= slack * apart[home]) & (np.arange(len(centers)) > home[:, None])
+    visits[rows, home] = True
+    return home, visits
+
+
+def cheapest_cells(sample: np.ndarray, most: int, rivals: float, slack: float) -> np.ndarray:
+    """Centroids of as many cells, up to ``most``, as make the work least.
+
+    ``rivals`` is the mean number of vectors with a vector's label.
+    """
+    choices, count = [], 1
+    while count <= min(most, len(sample)):
+        centers = spherical_kmeans(sample, count)
+        visits = cells_to_visit(sample, centers, slack)[1].sum(axis=1).mean()
+        choices.append((visits * (COPY_COST + rivals * visits / count), count, centers))
+        count *= 4
+    return min(choices, key=lambda choice: choice[:2])[2]
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93, reach: float = 1.0,
                     block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``.
@@ -46,8 +72,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, reach: float =
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``.  Returns one row per
     vector with a non-null id: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept``.  Vectors
-    without label, null, zero, of another length than most, or with a null or
-    non-finite component link with nothing.  Of rows with the same id, the one
+    without label, null, zero, or with a null or non-finite component link with nothing;
+    others only link with vectors of as many components.  Of rows with the same id, the one
     with the smallest label and embedding counts.
 
     ``reach`` is the part of the largest possible distance between two linked
@@ -57,31 +83,29 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, reach: float =
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(
         F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.label", "row.embedding")
-    usable = unit_vectors(rows.where(F.col("label").isNotNull()), "embedding")
-    n = usable.count()
+    known, size = rows.where(F.col("label").isNotNull()), common_size(rows, "embedding")
+    every = unit_vectors(known, "embedding", any_size=True).select("vec_id", "label", "unit")
+    usable = every.where(F.size("unit") == F.lit(size))
+    n, rivals = usable.groupBy("label").count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.sum(F.col("count") * F.col("count").cast("double")) / F.sum("count")).first()
     cells = max(1, min(MAX_CELLS, math.ceil(n / CELL_ROWS)))
     sample = sample_vectors(usable, "vec_id", n, cells * SAMPLE_PER_CELL + 256)
-    centroids = spark.sparkContext.broadcast(
-        spherical_kmeans(sample, min(cells, len(sample))) if len(sample) else np.zeros((0, 1)))
     slack = reach * math.sqrt(max(0.0, 2 - 2 * threshold))
+    centroids = spark.sparkContext.broadcast(
+        cheapest_cells(sample, cells, rivals, slack) if len(sample) else np.zeros((0, 1)))
 
     def assign(batches):
-        centers = centroids.value
-        apart = np.sqrt(np.maximum(0, 2 - 2 * centers @ centers.T))
         for batch in batches:
-            if not len(batch):
-                continue
-            near = np.stack(batch["unit"].to_numpy()) @ centers.T
-            home = near.argmax(axis=1)
-            lost = near[np.arange(len(near)), home][:, None] - near
-            visits = (lost <= slack * apart[home]) & (np.arange(len(centers)) > home[:, None])
-            visits[np.arange(len(near)), home] = True
-            row, cell = np.nonzero(visits)
-            out = batch.iloc[row].reset_index(drop=True)
-            yield out.assign(cell=cell, guest=cell != home[row])
-
-    members = checkpointed(usable.select("vec_id", "label", "unit").mapInPandas(
-        assign, "vec_id long, label long, unit array<double>, cell int, guest boolean"))
+            if len(batch):
+                home, visits = cells_to_visit(np.stack(batch["unit"].to_numpy()), centroids.value, slack)
+                row, cell = np.nonzero(visits)
+                yield batch.iloc[row].reset_index(drop=True).assign(cell=cell, guest=cell != home[row])
+
+    schema = "vec_id long, label long, unit array<double>, cell int, guest boolean"
+    # Vectors of rarer sizes meet in a cell for each size.
+    rare = every.where(F.size("unit") != F.lit(size)).select("*", (-F.size("unit")).alias("cell"), F.lit(False).alias("guest"))
+    members = checkpointed((usable.mapInPandas(assign, schema) if len(centroids.value) > 1 else usable.select(
+        "*", F.lit(0).alias("cell"), F.lit(False).alias("guest"))).unionByName(rare))
     full = (members.groupBy("label", "cell").agg(F.count("*").alias("size"))
             .select("label", "cell", F.ceil(F.col("size") / block_rows).cast("int").alias("blocks")))
     # A cell of b blocks is b(b+1)/2 pairs of blocks; each row goes to the b pairs of its own block.

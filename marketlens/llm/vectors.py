@@ -7,21 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unit_vectors(rows: DataFrame, column: str) -> DataFrame:
+def unit_vectors(rows: DataFrame, column: str, any_size: bool = False) -> DataFrame:
     """Rows whose vector can be compared, with it scaled to length 1 in double precision as ``unit``.
 
-    Null and zero vectors, those with null, NaN or infinite components and those
-    of another length than most rows have are left out.
+    Null and zero vectors, those with null, NaN or infinite components and, but for ``any_size``, those
+    with another number of components than most rows have are left out.
     """
     vector = F.col(column).cast("array<double>")
     length = F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x * x, F.sqrt)
-    sizes = rows.where(F.size(column) > 0).agg(F.mode(F.size(column), True)).first()[0]
+    fits = F.lit(True) if any_size else F.size(column) == F.lit(common_size(rows, column))
     return (rows.withColumn("length", length)
             .where(F.col("length").isNotNull() & ~F.isnan("length") & (F.col("length") > 0)
-                   & (F.col("length") < float("inf")) & (F.size(column) == F.lit(sizes)))
+                   & (F.col("length") < float("inf")) & fits)
             .withColumn("unit", F.transform(vector, lambda x: x / F.col("length"))).drop("length"))
 
 
+def common_size(rows: DataFrame, column: str) -> int | None:
+    """How many components most vectors have."""
+    return rows.where(F.size(column) > 0).agg(F.mode(F.size(column), True)).first()[0]
+
+
 def sample_vectors(rows: DataFrame, key: str, count: int, size: int) -> np.ndarray:
     """About ``size`` of the ``count`` unit vectors, drawn by the hash of their key."""
     share = min(1.0, size / max(1, count))

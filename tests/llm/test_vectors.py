@@ -37,6 +37,7 @@ def cosines(points):
 @pytest.mark.parametrize("block_rows", [9, 2048])
 def test_near_duplicate_vectors_equal_brute_force(table, cloud, monkeypatch, block_rows):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 20)
+    monkeypatch.setattr(embedding_dedup, "COPY_COST", 0)  # else so few vectors stay in one cell
     points, labels = cloud
     close = (cosines(points) >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(close, False)
@@ -51,6 +52,7 @@ def test_near_duplicate_vectors_equal_brute_force(table, cloud, monkeypatch, blo
 
 def test_links_across_cells_are_found_in_few_dimensions(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 20)
+    monkeypatch.setattr(embedding_dedup, "COPY_COST", 0)  # else so few vectors stay in one cell
     points = np.random.default_rng(3).normal(size=(400, 3))
     want = (cosines(points) >= 0.93).sum(axis=1) - 1
     rows = spark.createDataFrame([(n, p.tolist(), 0) for n, p in enumerate(points)],
@@ -79,3 +81,10 @@ def test_nearest_vectors_equal_brute_force(table, cloud):
     few = table.where("vec_id in (1, 2, 3)")
     assert nearest.search(few, few, neighbours=5).count() == 6
     assert nearest.search(table.limit(0), queries).count() == 0
+
+
+def test_vectors_of_rarer_sizes_link_with_their_own_size_only(spark):
+    rows = [(n, [1.0, 0.0, 0.5], 1) for n in range(5)] + [(n, [1.0, 0.0], 1) for n in (7, 8)] + [(9, [1.0], 1)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in found.collect()} == {
+        *((n, 4, 0) for n in range(5)), (7, 1, 7), (8, 1, 7), (9, 0, 9)}
