@@ -23,10 +23,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; ``lang`` is filled in where it is missing."""
-    found = language_id.detect(language_id.fit(docs), F.col("text"))
-    return (docs.withColumn("found", found).where(F.col("found.lang_pred") != language_id.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(*docs.columns))
+    """Documents in a language that the labelled ones teach; ``lang`` is filled in where it is missing.
+
+    Without any labelled document nothing can be told apart, and all stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language_id.detect(model, F.col("text")).alias("found"))
+    return (found.where(F.col("found.lang_pred") != language_id.UNKNOWN)
+            .select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang_pred")).alias("doc")).select("doc.*"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
