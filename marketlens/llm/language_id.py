@@ -243,4 +243,5 @@ def detect(model: LanguageModel, text: Column) -> Column:
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
                                              ["lang_pred", "score"])
 
-    return run(text)
+    # Spark would otherwise run it once for a filter on the result and again for the result itself.
+    return run.asNondeterministic()(text)
