@@ -7,21 +7,23 @@ number of substrings (the pigeonhole principle), so probing the near values of
 every substring finds all codes within the radius.  These are ranked by the
 cosine of the original vectors.
 
-Queries and indexed vectors are dealt into blocks of bounded size, and each pair
-of blocks is searched on its own.  The cosines of a pair of blocks are computed
-as one complete product; the codes decide which of them count, and save no work.
+The index is dealt into shards of bounded size, each with the substring indexes of
+its own vectors.  Queries go to every shard in blocks; a cosine is computed only for
+what the shard's indexes return within the radius.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.vectors import sample_vectors, unit_vectors
+from marketlens.llm.vectors import common_size, sample_vectors, unit_vectors
 from marketlens.session import checkpointed
 
 SAMPLE = 8192
@@ -29,7 +31,9 @@ SAMPLE_QUERIES = 512
 ROTATIONS = 30
 SUBSTRING = 8
 INDEX_ROWS = 8192
-QUERY_ROWS = 2048
+QUERY_ROWS = 16384
+# Queries probed at a time, which bounds the table of hits in memory.
+PROBED_ROWS = 1024
 _DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
 
 
@@ -61,22 +65,27 @@ class BinaryCode:
         return np.packbits((vectors - self.mean) @ self.rotation > 0, axis=1)
 
 
-def within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> np.ndarray:
-    """Which of ``codes`` (columns) lie within ``radius`` of each query (rows), through the substring indexes."""
-    parts = codes.shape[1]
-    found = np.zeros((len(queries), len(codes)), bool)
-    for part in range(parts):
-        # The index of this substring lists the codes under each of its values.
-        order = np.argsort(codes[:, part], kind="stable")
-        starts = np.searchsorted(codes[order, part], np.arange(257))
-        probed = _DISTANCE[queries[:, part]] <= radius // parts
-        for value in np.flatnonzero(np.diff(starts)):
-            found[np.ix_(np.flatnonzero(probed[:, value]), order[starts[value]:starts[value + 1]])] = True
-    for query in range(len(queries)):
-        at = np.flatnonzero(found[query])
-        apart = np.bitwise_count(codes[at] ^ queries[query]).sum(axis=1, dtype=np.int64)
-        found[query, at[apart > radius]] = False
-    return found
+class SubstringIndex:
+    """The codes of one shard, listed under each value of each of their substrings."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.order = np.argsort(codes, axis=0, kind="stable")
+        self.starts = [np.searchsorted(codes[order, part], np.arange(257)) for part, order in enumerate(self.order.T)]
+
+    def within(self, queries: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+        """For each query in turn, the places of all codes that differ from it in at most ``radius`` bits."""
+        parts = self.codes.shape[1]
+        # Were every part beyond its threshold, the codes would differ in more bits than the radius allows.
+        each, more = divmod(radius + 1, parts)
+        hits = np.zeros((len(queries), len(self.codes)), bool)
+        for part, (order, starts) in enumerate(zip(self.order.T, self.starts)):
+            probed = _DISTANCE[queries[:, part]] < each + (part < more)
+            for value in np.flatnonzero(np.diff(starts)):
+                hits[np.ix_(np.flatnonzero(probed[:, value]), order[starts[value]:starts[value + 1]])] = True
+        for query, hit in zip(queries, hits):
+            at = np.flatnonzero(hit)
+            yield at[np.bitwise_count(self.codes[at] ^ query).sum(axis=1, dtype=np.int64) <= radius]
 
 
 def search(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall: float = 0.98) -> DataFrame:
@@ -85,15 +94,18 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
     Null and zero vectors and those with null or non-finite components take no
-    part, nor do rows without id; of equal ids one row counts.  ``recall`` is the
+    part, nor do rows without id and vectors or queries with another number of
+    components than most vectors have; of equal ids one row counts.  ``recall`` is the
     share of true neighbours that the radius should hold.  Queries with too few
     vectors within the radius are searched again without one.
     """
     spark = vectors.sparkSession
+    size = common_size(vectors, "embedding")
 
     def usable(rows: DataFrame) -> DataFrame:
         single = rows.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        return unit_vectors(single, "embedding").select("vec_id", "unit")
+        return unit_vectors(single.where(F.size("embedding") == F.lit(size)), "embedding", any_size=True).select(
+            "vec_id", "unit")
 
     indexed = checkpointed(usable(vectors))
     asked = checkpointed(usable(queries))
@@ -112,20 +124,21 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
         if not len(query) or not len(stored):
             return empty
         stored = stored[np.argsort(ids[stored])]
-        cosine = unit[query] @ unit[stored].T
-        if radius is not None:
-            codes = code.value.encode(unit)
-            cosine[~within_radius(codes[query], codes[stored], radius)] = -np.inf
-        cosine[ids[query][:, None] == ids[stored]] = -np.inf
-        last = min(neighbours, len(stored)) - 1
-        least = -np.partition(-cosine, last, axis=1)[:, last]
-        out = []
-        for n, row in enumerate(cosine):
-            at = np.flatnonzero((row >= least[n] - 1e-12) & (row > -np.inf))
-            # The same sum in the same order for every candidate keeps equal vectors equal.
-            exact = (unit[stored[at]] * unit[query[n]]).sum(axis=1)
-            best = np.lexsort((ids[stored[at]], -exact))[:neighbours]
-            out.append((np.full(len(best), ids[query[n]]), ids[stored[at[best]]], exact[best]))
+        known, names = unit[stored], ids[stored]
+        index = None if radius is None else SubstringIndex(code.value.encode(known))
+        everything, out = np.arange(len(stored)), []
+        for start in range(0, len(query), PROBED_ROWS):
+            asked = query[start:start + PROBED_ROWS]
+            hits = repeat(everything) if index is None else index.within(code.value.encode(unit[asked]), radius)
+            for own, at in zip(asked, hits):
+                at = at[names[at] != ids[own]]
+                cosine = known[at] @ unit[own]
+                if len(at) > neighbours:
+                    at = at[cosine >= np.partition(cosine, -neighbours)[-neighbours] - 1e-12]
+                # The same sum in the same order for every candidate keeps equal vectors equal.
+                exact = (known[at] * unit[own]).sum(axis=1)
+                best = np.lexsort((names[at], -exact))[:neighbours]
+                out.append((np.full(len(best), ids[own]), names[at[best]], exact[best]))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     def searched(asked: DataFrame, asking: int, radius: int | None) -> DataFrame:

@@ -88,3 +88,18 @@ def test_vectors_of_rarer_sizes_link_with_their_own_size_only(spark):
     found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in found.collect()} == {
         *((n, 4, 0) for n in range(5)), (7, 1, 7), (8, 1, 7), (9, 0, 9)}
+
+
+def test_substring_index_returns_exactly_the_codes_within_the_radius():
+    codes = np.random.default_rng(2).integers(0, 256, (500, 4)).astype(np.uint8)
+    apart = np.bitwise_count(codes[:20, None] ^ codes).sum(axis=2)
+    for radius in (0, 3, 8, 13, 32):
+        for query, found in enumerate(nearest.SubstringIndex(codes).within(codes[:20], radius)):
+            assert found.tolist() == np.flatnonzero(apart[query] <= radius).tolist()
+
+
+def test_queries_of_another_size_find_nothing(spark):
+    rows = spark.createDataFrame([(n, [1.0, float(n), 0.5]) for n in range(6)] + [(9, [1.0, 2.0])],
+                                 "vec_id long, embedding array<double>")
+    assert nearest.search(rows, rows.where("vec_id = 9")).count() == 0
+    assert nearest.search(rows, rows.where("vec_id in (0, 9)"), neighbours=5).count() == 5
