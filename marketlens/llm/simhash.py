@@ -199,14 +199,18 @@ def near_duplicates(documents: DataFrame, words: int = 4, distance: int = 4, tex
     ``component_id`` is the smallest id reachable over links between documents
     whose fingerprints differ in at most ``distance`` bits.  Null texts count as
     empty; empty texts have fingerprint zero, which links like any other.  Rows
-    that repeat stay; a row with a null id takes part only through its
-    fingerprint, and a group of such rows alone has a null component.
+    that repeat stay; rows with a null id link like all others, but never name a
+    component, so a group of such rows alone has a null one.
     """
     prints = checkpointed(documents.select(F.col(key).cast("long").alias("doc_id"),
                                            fingerprints(F.col(text), words).alias("print")))
-    classes = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
-    groups = connected_components(close_fingerprints(classes.where(F.col("id").isNotNull()), distance))
-    named = (classes.join(groups, classes["id"] == groups["node"], "left")
-             .select("print", F.coalesce("component", "id").alias("component_id")))
+    classes = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
+    # A fingerprint is its class's number, so classes without any id link too.
+    groups = checkpointed(connected_components(close_fingerprints(
+        classes.select(F.col("print").alias("id"), "print"), distance)).withColumnRenamed("node", "print"))
+    smallest = classes.join(groups, "print").groupBy("component").agg(F.min("first").alias("smallest"))
+    named = (classes.join(groups.join(smallest, "component"), "print", "left")
+             .select("print", F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest"))
+                     .alias("component_id")))
     return (prints.join(named, "print")
             .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"))
