@@ -2,7 +2,7 @@
 
 A rule names a host and a path, and fits that host and all its subdomains where
 the URL's path starts with the rule's.  Every URL is broken into the (host,
-path) pairs that a fitting rule could have.  Most of them are in no list, and a
+path) pairs that a fitting rule could have, with no more host labels than any rule has.  Most of them are in no list, and a
 Bloom filter of bounded size tells so without a shuffle; what passes meets the
 rules in an exact join, which removes the filter's false positives.
 """
@@ -66,25 +66,28 @@ def match_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
     rules = (rules.where(F.col("host").isNotNull() & F.col("path").isNotNull() & F.col("verdict").isNotNull())
              .groupBy("host", "path").agg(F.min("verdict").alias("verdict")))
     # Prefixes are only tried at lengths that some rule has, of which there are few.
-    facts = rules.agg(F.count("*").alias("n"), F.collect_set(F.length("path")).alias("lengths")).first()
+    facts = rules.agg(F.count("*").alias("n"), F.collect_set(F.length("path")).alias("lengths"),
+                      F.max(F.size(F.split("host", r"\."))).alias("labels")).first()
     blocks = 1
     while blocks * 64 < facts["n"] * BITS_PER_RULE and blocks < MAX_BLOCKS:
         blocks *= 2
 
     rows = urls.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    shortest = F.greatest(F.lit(1), F.size(labels) - (facts["labels"] or 1) + 1)
+    hosts = F.transform(F.sequence(shortest, F.size(labels)),
                         lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
     lengths = F.filter(F.array(*(F.lit(n) for n in sorted(facts["lengths"]))).cast("array<int>"),
                        lambda n: n <= F.length("path"))
-    keys = (rows.where(F.col("host") != "").select("host", "path").distinct()
+    keys = (rows.where(F.col("host") != "")
             .select("host", "path", F.explode(hosts).alias("key_host"), lengths.alias("lengths"))
             .select("host", "path", "key_host", F.explode("lengths").alias("length"))
             .select("host", "path", "key_host", F.substring("path", F.lit(1), F.col("length")).alias("key_path")))
     probed = keys.withColumns({"block": _block(F.col("key_host"), F.col("key_path"), blocks),
                                "mask": _mask(F.col("key_host"), F.col("key_path"))})
     possible = (probed.join(F.broadcast(bloom_blocks(rules, blocks)), "block")
-                .where(F.col("word").bitwiseAND(F.col("mask")) == F.col("mask")))
+                .where(F.col("word").bitwiseAND(F.col("mask")) == F.col("mask"))
+                .select("host", "path", "key_host", "key_path").distinct())
     exact = possible.join(rules.withColumnsRenamed({"host": "key_host", "path": "key_path"}), ["key_host", "key_path"])
     found = exact.groupBy("host", "path").agg(F.max_by(
         F.struct(F.concat("key_host", "key_path").alias("rule"), "verdict"),
