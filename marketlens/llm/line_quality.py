@@ -134,15 +134,17 @@ def fit(documents: DataFrame, labels: DataFrame) -> LineField:
     """Train on about ``SAMPLE_DOCUMENTS`` labelled documents, drawn by the hash of their id.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``quality`` (0 or 1).  Texts beyond ``SAMPLE_LONGEST`` characters and rows
-    with a null teach nothing; without any labelled document every text scores 0.5.
+    ``quality`` (0 or 1).  Long texts teach by their first ``SAMPLE_LONGEST``
+    characters, and of rows that share an id one counts.  Rows with a null teach
+    nothing; without any labelled document every text scores 0.5.
     """
     labels = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, labels.count()))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 30)) <= int(share * (1 << 30)))
-    rows = (documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_LONGEST)
-            .join(drawn, "doc_id").orderBy("doc_id", "text").select("text", "quality").collect())
+    rows = (documents.select("doc_id", F.substring("text", 1, SAMPLE_LONGEST).alias("text")).where("text is not null")
+            .join(drawn, "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+            .orderBy("doc_id").select("text", "quality").collect())
     if not rows:
         return LineField()
     return LineField().fit([r["text"] for r in rows], np.array([r["quality"] for r in rows]))

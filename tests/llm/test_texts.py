@@ -263,3 +263,25 @@ def test_longest_url_rule_wins(spark):
         (rule, verdict, "y") for _, rule, verdict in cases]
     assert url_filter.match_rules(urls, rules.limit(0)).where("rule is not null").count() == 0
     assert url_filter.match_rules(urls.limit(0), rules).count() == 0
+
+
+def test_a_host_of_very_many_labels_is_matched_by_its_last_ones(spark):
+    urls = spark.createDataFrame([(1, f"http://{'a.' * 40_000}net/x"), (2, "http://a.org/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    assert dict(url_filter.match_rules(urls, rules).select("page_id", "verdict").collect()) == {1: "block", 2: "allow"}
+
+
+def test_rows_without_id_link_fingerprints_of_others(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprints", lambda text, words: text.cast("long"))
+    # Fingerprints 0, 15 and 255: only the middle one, held by a row without id, is near both others.
+    rows = spark.createDataFrame([(7, "0"), (None, "15"), (9, "255"), (None, "-1")], "doc_id long, text string")
+    found = [(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(rows).collect()]
+    assert sorted(found, key=str) == [(7, 7), (9, 7), (None, 7), (None, None)]
+
+
+def test_long_documents_teach_quality_too(spark):
+    noise = "BUY!! NOW!! $$$\n### %%% WIN WIN WIN WIN\n"
+    texts = spark.createDataFrame([*((n, f"{ENGLISH}.\nThen {SPANISH} {n}.") for n in range(20)),
+                                   *((n + 100, noise * 1000) for n in range(5))], "doc_id long, text string")
+    model = line_quality.fit(texts, texts.select("doc_id", (F.col("doc_id") < 100).cast("int").alias("quality")))
+    assert model.score([f"{SPANISH}.", noise]).round().tolist() == [1, 0]
