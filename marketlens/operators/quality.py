@@ -103,20 +103,28 @@ def constraint_violations(t: Tables) -> DataFrame:
 
 
 def orphan_keys(t: Tables) -> DataFrame:
-    """Every non-NULL reference whose parent row does not exist."""
-    parts = []
-    for table, col, parent, pcol in REFERENCES:
-        child = t[table].where(F.col(col).isNotNull()).select("id", F.col(col).alias("missing_id"))
-        keys = t[parent].select(F.col(pcol).alias("_k")).distinct()
-        parts.append(child.join(keys, child.missing_id == keys._k, "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "id", "missing_id"))
-    skills = t.pro_skills.where(F.col("catalog_id").isNotNull()).select("id", "kind", "catalog_id")
-    cat = t.catalog.select(F.col("kind").alias("_kind"), F.col("id").alias("_cid")).distinct()
-    parts.append(skills.join(cat, (skills.kind == cat._kind) & (skills.catalog_id == cat._cid),
-                             "left_anti").select(
-        F.lit("pro_skills").alias("table_name"), F.lit("catalog_id").alias("column_name"), "id",
-        F.col("catalog_id").alias("missing_id")))
-    return reduce(DataFrame.unionByName, parts)
+    """Every non-NULL reference whose parent row does not exist.
+
+    Each child table is scanned once and gives one row per reference; all of them
+    meet the keys of all parents in a single anti join.
+    """
+    references = {}
+    for table, column, parent, _ in REFERENCES:
+        references.setdefault(table, []).append((column, F.lit(parent)))
+    # Catalog ids are only unique within their kind, so the kind is part of the parent's name.
+    catalog = F.concat(F.lit("catalog "), F.col("kind"))
+    references["pro_skills"].append(("catalog_id", catalog))
+    children = reduce(DataFrame.unionByName, [
+        t[table].select(F.lit(table).alias("table_name"), "id", F.inline(F.array(*[
+            F.struct(F.lit(column).alias("column_name"), parent.alias("_parent"), F.col(column).alias("missing_id"))
+            for column, parent in own])))
+        for table, own in references.items()]).where(F.col("missing_id").isNotNull())
+    parents = reduce(DataFrame.unionByName, [
+        t[parent].select(F.lit(parent).alias("_parent"), F.col(key).alias("missing_id"))
+        for parent, key in sorted({(parent, key) for _, _, parent, key in REFERENCES})
+    ] + [t.catalog.select(catalog.alias("_parent"), F.col("id").alias("missing_id"))])
+    return (children.join(parents, ["_parent", "missing_id"], "left_anti")
+            .select("table_name", "column_name", "id", "missing_id"))
 
 
 def _violation_sql() -> str:
