@@ -54,11 +54,8 @@ def cube_cell(lat: Column, lon: Column, side_km: Column | float) -> Column:
                     F.floor(z / side).alias("cz"))
 
 
-def neighbour_cells(cell: Column) -> Column:
-    """The 27 cubes around and including ``cell``, as an array of structs."""
-    offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-    return F.array(*[
-        F.struct((cell["cx"] + dx).alias("cx"), (cell["cy"] + dy).alias("cy"),
-                 (cell["cz"] + dz).alias("cz"))
-        for dx, dy, dz in offsets
-    ])
+def neighbour_steps() -> Column:
+    """Steps from a cube to itself and the 26 around it, as a constant array of structs ``dx``, ``dy``, ``dz``."""
+    steps = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
+                     for dx, dy, dz in steps])

@@ -7,6 +7,10 @@ Instead both sides are bucketed into cubes of the search radius in 3-D (see
 smaller one) is copied into its 27 neighbouring cubes and equi-joined with the
 searchers on the cube, and only then is the exact distance computed and
 filtered. Every pair within the radius meets exactly once.
+
+A city centre can hold a large share of all positions in one cube. The rows of
+dense cubes are dealt into slices on both sides, and each pair of slices is
+checked on its own, so the candidates of one place are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.geo import cube_cell, distance_from_terms, neighbour_cells, trig_columns
+from marketlens.functions.geo import cube_cell, distance_from_terms, neighbour_steps, trig_columns
 from marketlens.functions.text import scheduled_at
 from marketlens.operators.directory import professionals_with_trade
 from marketlens.sources.tables import Tables
@@ -24,6 +28,11 @@ from marketlens.sources.tables import Tables
 DEFAULT_RADIUS_KM = 10.0
 # Distances closer than this are treated as equal when ranking.
 DISTANCE_TIE_KM = 0.001
+# Searchers in a cube before it is split.
+SLICE_ROWS = 4096
+# Only the densest cubes are split, which bounds their list to a few MB; where more are dense, the
+# work is spread over that many cubes anyway.
+MAX_SPLIT_CUBES = 50_000
 
 PAIR_COLUMNS = ["origin_user_id", "origin_location_id", "user_id", "professional_id",
                 "location_id", "distance_km", "position"]
@@ -56,6 +65,27 @@ def origins(t: Tables) -> DataFrame:
         F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
 
 
+def _dense_cubes(rows: DataFrame, cube: list[str]) -> DataFrame:
+    """Cubes with more than ``SLICE_ROWS`` searchers, and into how many slices each side is dealt there.
+
+    The bounded list is counted once, when the plan is built, as both sides need it.
+    """
+    dense = (rows.groupBy(*cube).count().where(F.col("count") > SLICE_ROWS)
+             .orderBy(F.desc("count"), *cube).limit(MAX_SPLIT_CUBES)
+             .select(*cube, F.ceil(F.col("count") / SLICE_ROWS).cast("int").alias("_slices")))
+    return rows.sparkSession.createDataFrame(dense.collect(), dense.schema)
+
+
+def _sliced(rows: DataFrame, dense: DataFrame, cube: list[str], own: str, other: str) -> DataFrame:
+    """Deal the rows of dense cubes into slices ``own``, and copy each row for every slice ``other`` it must meet."""
+    if dense.isEmpty():
+        return rows.withColumns({own: F.lit(0), other: F.lit(0)})
+    slices = F.coalesce("_slices", F.lit(1))
+    return (rows.join(F.broadcast(dense), cube, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), slices).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices"))
+
+
 def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float, *same: str) -> DataFrame:
     """All (origin, target) pairs within ``radius_km`` that agree in the columns ``same``, with the distance.
 
@@ -74,14 +104,18 @@ def pairs_within(origin_rows: DataFrame, targets: DataFrame, radius_km: float, *
          .select("*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"), F.col("_c.cz").alias("cz"))
          .drop("_c"))
     tg = (targets.withColumns(trig_columns(F.col("lat"), F.col("lon"), "_t"))
-          .withColumn("_n", F.explode(neighbour_cells(cube_cell(F.col("lat"), F.col("lon"), side))))
-          .select("*", F.col("_n.cx").alias("cx"), F.col("_n.cy").alias("cy"),
-                  F.col("_n.cz").alias("cz")).drop("_n")
-          .repartition(parts, "cx", "cy", "cz", *same))
-    joined = o.join(tg, ["cx", "cy", "cz", *same])
+          .withColumn("_c", cube_cell(F.col("lat"), F.col("lon"), side))
+          .withColumn("_n", F.explode(neighbour_steps()))
+          .select("*", *((F.col(f"_c.c{axis}") + F.col(f"_n.d{axis}")).alias(f"c{axis}") for axis in "xyz"))
+          .drop("_c", "_n"))
+    cube = ["cx", "cy", "cz", *same]
+    dense = _dense_cubes(o, cube)
+    met = [*cube, "_os", "_ts"]
+    joined = _sliced(o, dense, cube, "_os", "_ts").join(
+        _sliced(tg, dense, cube, "_ts", "_os").repartition(parts, *met), met)
     return (joined.withColumn("distance_km", distance_from_terms("_o", "_t"))
             .where(F.col("distance_km") <= F.lit(radius_km))
-            .drop("cx", "cy", "cz", "_o_sin", "_o_cos", "_o_lam", "_t_sin", "_t_cos", "_t_lam"))
+            .drop("cx", "cy", "cz", "_os", "_ts", "_o_sin", "_o_cos", "_o_lam", "_t_sin", "_t_cos", "_t_lam"))
 
 
 def _rank_key() -> Column:

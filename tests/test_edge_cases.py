@@ -6,7 +6,9 @@ All names, emails and ids below are invented for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.functions.geo import distance_km
 from marketlens.operators import (account_changes, address_changes, booking_changes, directory,
                                   professional_changes, proximity, requests, reviews)
 from marketlens.plans.pipeline import replay
@@ -97,6 +99,25 @@ def test_date_line_and_pole(spark, a, b, km):
     assert len(rows) == 1 and abs(rows[0].distance_km - km) < 0.001
 
 
+def test_one_dense_place_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "SLICE_ROWS", 50)
+    # Made-up positions: 400 searchers and 300 offers within a few km, two of each far away.
+    place = "10.5D + (id % 37) * 0.003D"
+    origins = spark.range(402).selectExpr("id as origin", f"if(id < 400, {place}, 40D) as o_lat", "-66.9D as o_lon")
+    offers = spark.range(302).selectExpr("id as offer", f"if(id < 300, {place}, 40D) as lat", "-66.9D as lon")
+    pairs = proximity.pairs_within(origins, offers, 5.0)
+    plain = origins.crossJoin(offers).where(distance_km(*map(F.col, ("o_lat", "o_lon", "lat", "lon"))) <= 5.0)
+    found = [tuple(r) for r in pairs.select("origin", "offer").collect()]
+    assert len(found) > 40_000 and sorted(found) == sorted(tuple(r) for r in plain.select("origin", "offer").collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shares = [r["count"] for r in proximity.pairs_within(origins, offers, 5.0).groupBy(
+            F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(shares) >= 6 and max(shares) < len(found) / 2
+
+
 def test_zero_coordinate_is_valid_and_zero_accuracy_is_null(spark):
     t = bundle(spark, users=[user(1)],
                requests=[req(1, "live_position", 1, lat=0.0, lon=-66.9, accuracy=0.0)])
