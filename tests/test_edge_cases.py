@@ -4,6 +4,7 @@ All names, emails and ids below are invented for the tests.
 """
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,6 +247,19 @@ def test_long_email_chain_resolves(spark):
     assert all(emails[i] == f"e{i}@example.test" for i in range(2, n + 1))
 
 
+@pytest.mark.parametrize("few_rows", [0, account_changes.FEW_ROWS])
+def test_planning_does_not_grow_with_the_rounds_of_an_email_chain(spark, monkeypatch, few_rows):
+    # Each round settles one more caller; planning that grows from round to round never gets to the end.
+    monkeypatch.setattr(account_changes, "FEW_ROWS", few_rows)
+    n = 12
+    t = bundle(spark, users=[user(i, email=f"e{i}@example.test") for i in range(1, n + 1)],
+               requests=[req(i, "change_email", i, new_email=f"e{i - 1}@example.test") for i in range(1, n + 1)])
+    started = time.monotonic()
+    emails = {r.id: r.email for r in account_changes.change_emails(t).outputs["users"].collect()}
+    assert emails == {i: f"e{i - 1}@example.test" for i in range(1, n + 1)}
+    assert time.monotonic() - started < 300
+
+
 def test_upload_rules(spark):
     t = bundle(spark, requests=[
         req(1, "upload", path="a.svg", upload_kind="kyc", mime_type="image/svg+xml", size_bytes=1024),
