@@ -13,7 +13,7 @@ from marketlens.functions.geo import distance_km
 from marketlens.operators import (account_changes, address_changes, booking_changes, directory,
                                   professional_changes, proximity, requests, reviews)
 from marketlens.plans.pipeline import replay
-from marketlens.session import run_folder
+from marketlens.session import matching_paths, run_folder
 from marketlens.sources import schemas as S
 from marketlens.sources.tables import Tables
 
@@ -260,6 +260,18 @@ def test_planning_does_not_grow_with_the_rounds_of_an_email_chain(spark, monkeyp
     assert time.monotonic() - started < 300
 
 
+def test_a_row_of_favorite_requests_settles_at_once(spark):
+    # Adding twice and removing twice, six times over: each request depends on the one before.
+    kinds = ["add_favorite", "add_favorite", "remove_favorite", "remove_favorite"] * 6
+    t = bundle(spark, users=[user(1), user(2)], professionals=[{"id": 5, "user_id": 2}],
+               requests=[req(i, kind, 1, professional_id=5) for i, kind in enumerate(kinds, 1)])
+    folder = run_folder(spark, "favorites")
+    assert replay(spark, t, folder).favorites.count() == 0
+    rejected = {r.seq for r in spark.read.parquet(f"{folder}/rejects").collect()}
+    assert rejected == set(range(2, 25, 2))
+    assert len(matching_paths(spark, f"{folder}/steps/round-*")) <= 4
+
+
 def test_upload_rules(spark):
     t = bundle(spark, requests=[
         req(1, "upload", path="a.svg", upload_kind="kyc", mime_type="image/svg+xml", size_bytes=1024),
