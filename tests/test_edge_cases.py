@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import distance_km
-from marketlens.operators import (account_changes, address_changes, booking_changes, directory,
+from marketlens.operators import (account_changes, address_changes, booking_changes, directory, ordered_replay,
                                   professional_changes, proximity, requests, reviews)
 from marketlens.plans.pipeline import replay
 from marketlens.session import matching_paths, run_folder
 from marketlens.sources import schemas as S
+from marketlens.sources.snapshots import highest_ids
 from marketlens.sources.tables import Tables
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -343,3 +344,19 @@ def test_interleaved_booking_lifecycle(spark):
     assert (s.status, s.active, s.rating, s.total_price) == ("completado", False, 2.0, 10.0)
     p = after.professionals.collect()[0]
     assert (p.rating_avg, p.rating_count) == (2.0, 1)
+
+
+def test_requests_that_no_earlier_one_touches_are_decided_once(spark):
+    # Every accepted request takes a new id, which shifts the ids of all later ones but no decision.
+    looked_at = {}
+
+    def pin(df, name):
+        out = df.localCheckpoint()
+        looked_at[name] = out.count()
+        return out
+
+    t = bundle(spark, users=[user(i) for i in range(1, 9)],
+               requests=[req(i, "live_position", i, lat=1.0, lon=1.0) for i in range(1, 9)])
+    decided = ordered_replay.decide_in_order(t, highest_ids(t), pin).collect()
+    assert {r.seq: (r.reason, r.new_id) for r in decided} == {i: (None, i) for i in range(1, 9)}
+    assert looked_at["round-001"] == 8 and looked_at["open-001"] == 0
