@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from marketlens.operators.ratings import accepted_scores, merge_running_ratings
+from marketlens.plans import pipeline
 from marketlens.plans.pipeline import published_attempts, start_request_log_stream
-from marketlens.session import read_written, write_once
+from marketlens.session import read_written, run_folder, write_once
 from marketlens.sources.snapshots import published_tables
 from marketlens.sources.tables import load_tables
 from marketlens.streaming import jobs
@@ -129,3 +130,12 @@ def test_only_replays_with_a_finished_manifest_count(spark):
     assert published_attempts(spark, f"{folder}/v0") == []
     spark.range(1).write.json(f"{folder}/v0/attempt-whole/_PUBLISHED")
     assert [os.path.basename(p) for p in published_attempts(spark, f"{folder}/v*")] == ["attempt-whole"]
+
+
+def test_a_batch_of_requests_is_run_once_and_replayed_from_its_file(spark, tiny, monkeypatch):
+    read = []
+    monkeypatch.setattr(pipeline, "replay", lambda _, t, folder: read.append((folder, t.requests.inputFiles())))
+    out = run_folder(spark, "test-batch")
+    start_request_log_stream(spark, f"{tiny}/requests.parquet*", tiny, f"{out}/out", f"{out}/ck").awaitTermination()
+    (folder, files), = read
+    assert files and all(f"/{folder.rsplit('/', 1)[1]}/requests/" in name for name in files)
