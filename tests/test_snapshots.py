@@ -1,6 +1,7 @@
 """Published snapshots: change files, id marks, folding, and the feed of changed rows."""
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from marketlens.operators import account_changes
 from marketlens.operators.ordered_replay import CHANGED_TABLES
 from marketlens.plans import changes, pipeline
 from marketlens.session import run_folder
+from marketlens.sources import snapshots
 from marketlens.sources.schemas import DELETE_ORDERS
 from marketlens.sources.snapshots import (fold, highest_ids, open_snapshot, publish, published_tables, row_changes)
 from marketlens.sources.tables import key_of
@@ -58,6 +60,33 @@ def test_feed_names_what_the_log_changed(spark, name):
     assert found == expected
 
 
+def test_change_files_are_written_side_by_side(spark, tiny, monkeypatch):
+    t, folder, both = open_snapshot(spark, tiny), run_folder(spark, "test-side"), Barrier(2, timeout=60)
+    write = snapshots._written
+
+    def meet(rows, path):
+        if "/changes/" in path:
+            both.wait()  # breaks unless the other table is being written too
+        return write(rows, path)
+
+    monkeypatch.setattr(snapshots, "_written", meet)
+    publish(t, folder, highest_ids(t), {name: row_changes(t[name], t[name].limit(0), "id") for name in ("users", "reviews")})
+    after = published_tables(spark, folder)
+    assert after.users.isEmpty() and after.reviews.isEmpty() and not after.services.isEmpty()
+
+
+def test_decisions_stay_spread_over_tasks(spark, tiny):
+    folder = run_folder(spark, "test-spread")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pipeline.replay(spark, open_snapshot(spark, tiny), folder)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    last = max(step for step in os.listdir(f"{local(folder)}/steps") if step.startswith("decided-"))
+    sizes = [r["count"] for r in spark.read.parquet(f"{folder}/steps/{last}").groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < sum(sizes) / 2
+
+
 def test_row_changes_compare_values_not_representations(spark):
     schema = "id long, name string, rate double"
     old = spark.createDataFrame([(1, "a", 0.3), (2, None, 1.0), (3, "c", None), (4, "gone", 1.0), (5, "x", 1.0), (5, "x", 1.0)], schema)
