@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -192,9 +193,24 @@ def write_store(tokens: DataFrame, path: str) -> None:
             yield pa.array(total + np.cumsum(counts) - counts)
             total += int(counts.sum())
 
-    packed = tokens.select("doc_id", pack("ids").alias("packed")).select("doc_id", "packed.*")
-    (packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "codes")
-     .withColumns({"part": F.spark_partition_id(), "before": before("n_tokens")})
+    # Ranging the packed rows would pack them twice, as Spark first samples what it ranges. So the ids alone are
+    # ranged, into as many parts as the tokens are read in, and each part is told by its lowest id.
+    n_parts = max(1, tokens.rdd.getNumPartitions())
+    lowest = [r["lowest"] for r in tokens.select("doc_id").where("doc_id is not null").repartitionByRange(n_parts, "doc_id")
+              .groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("lowest")).orderBy("lowest").collect()]
+
+    @F.arrow_udf("int")
+    def part_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            found = np.zeros(len(ids), np.int32)  # null ids come first
+            known = pc.is_valid(ids).to_numpy(zero_copy_only=False)
+            bounds = pa.array(lowest, ids.type).to_numpy(zero_copy_only=False)
+            found[known] = np.searchsorted(bounds, ids.drop_null().to_numpy(zero_copy_only=False), side="right") - 1
+            yield pa.array(found)
+
+    packed = tokens.select("doc_id", pack("ids").alias("packed"), part_of("doc_id").alias("part"))
+    (packed.select("doc_id", "packed.*", "part").repartitionById(n_parts, "part").sortWithinPartitions("doc_id", "codes")
+     .withColumn("before", before("n_tokens"))
      .write.option("compression", "none").parquet(f"{path}/documents"))
 
 
